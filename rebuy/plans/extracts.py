@@ -23,6 +23,7 @@ from rebuy.operators.lines import (
     filter_lines,
     member_numbers,
 )
+from rebuy.operators.skew import HOT_SHARE, balanced_join, hot_keys
 from rebuy.operators.union import RETAIL_COLUMNS, conform_pharmacy, union_lines
 from rebuy.plans.common import PROFILED
 from rebuy.session import output_path, write_table
@@ -49,7 +50,7 @@ def _member_sales_lines(wh: Warehouse, distinct: bool) -> DataFrame:
         # Identical lines (all nine union columns equal) count once.
         lines = lines.distinct()
     numbers = member_numbers(wh.dim_member_hist, MemberSpec())
-    return lines.join(numbers, "member_id").select(
+    return balanced_join(lines, numbers, "member_id").select(
         "lob_id",
         F.col("membership_number").alias("member_id"),
         "trs_date",
@@ -76,7 +77,7 @@ def wine_category_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     wh = Warehouse(spark, warehouse_dir)
     lines = filter_lines(wh.fact_transline, LineSpec(lob_ids=(WINE_SHOP,)))
     items = category_items(wh.dim_item, *PREMIUM_WINE)
-    return lines.join(items, "item_id").select(
+    return balanced_join(lines, items, "item_id").select(
         "lob_id",
         "member_id",
         "transaction_code",
@@ -94,12 +95,18 @@ def profiled_member_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     lines = filter_lines(wh.fact_transline, LineSpec())
     days = wh.dim_date.select("date_id", F.col("date").alias("trs_date"))
     numbers = member_numbers(wh.dim_member_hist)
-    profiles = wh.mx_members.select("memberid", "lv", "isemployee")
-    joined = (
-        lines.join(F.broadcast(days), "date_id")
-        .join(numbers, "member_id")
-        .join(profiles, F.col("membership_number") == F.col("memberid"))
-    )
+    profiles = wh.mx_members.select(F.col("memberid").alias("membership_number"), "lv", "isemployee")
+    # A number has one to three versions, so a number holding a share s of the
+    # lines has a version holding at least s / 3: the hot numbers are among
+    # the numbers of the versions that are hot at a third of the threshold.
+    hot_versions = hot_keys(lines, "member_id", min_share=HOT_SHARE / 3)
+    hot_numbers = [
+        r[0]
+        for r in numbers.filter(F.col("member_id").isin(*hot_versions)).select("membership_number").distinct().collect()
+    ] if hot_versions else []
+    dated = lines.join(F.broadcast(days), "date_id")
+    numbered = balanced_join(dated, numbers, "member_id", hot=hot_versions)
+    joined = balanced_join(numbered, profiles, "membership_number", hot=hot_numbers)
     return joined.select(
         F.col("membership_number").alias("member_id"),
         "trs_date",
@@ -116,7 +123,7 @@ def fiscal_week_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     cal = calendar(wh.dim_date, FISCAL_WEEKS)
     lines = filter_lines(wh.fact_transline, LineSpec(), date_id_bounds(FISCAL_WEEKS, cal))
     known = wh.dim_member_hist.select("member_id")
-    joined = lines.join(F.broadcast(cal), "date_id").join(known, "member_id", "left_semi")
+    joined = balanced_join(lines.join(F.broadcast(cal), "date_id"), known, "member_id", "left_semi")
     return joined.select(
         "transaction_code", "member_id", "transline_amount", "date", "finyear", "promoyear", "promoweek"
     )
@@ -149,7 +156,7 @@ def line_reasons(wh: Warehouse) -> DataFrame:
     lines = wh.fact_transline
     days = wh.dim_date.select("date_id", F.lit(True).alias("_day"))
     numbers = number_map(wh.dim_member_hist).select("member_id", F.col("valid").alias("_valid"))
-    tagged = lines.join(F.broadcast(days), "date_id", "left").join(numbers, "member_id", "left")
+    tagged = balanced_join(lines.join(F.broadcast(days), "date_id", "left"), numbers, "member_id", "left")
     reason = (
         F.when(F.col("_day").isNull(), REASONS[0])
         .when(F.col("_valid").isNull(), REASONS[1])
