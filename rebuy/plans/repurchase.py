@@ -256,3 +256,29 @@ def days_to_repurchase(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def first_online_food_cohort(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Non-employees whose first online food sale falls in 2021-10-31 to 2022-11-01 midnight."""
     return online_food_cohort(Warehouse(spark, warehouse_dir))
+
+
+def _points(curve: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return _curve_points(curve, by=by).select(
+        *by, "time_from", "time_to", "survival", "lower", "upper", "n_censor", "repurchase_prob"
+    )
+
+
+def fuel_curve_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Plot-ready step intervals of the fuel repurchase curve."""
+    return _points(kaplan_meier(fuel_durations(Warehouse(spark, warehouse_dir))))
+
+
+def wine_curve_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Plot-ready step intervals of the premium 750 ml wine repurchase curve."""
+    return _points(kaplan_meier(wine_durations(Warehouse(spark, warehouse_dir))))
+
+
+def online_curve_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Plot-ready step intervals of the online cohort's repurchase curve."""
+    return _points(kaplan_meier(online_durations(Warehouse(spark, warehouse_dir))))
+
+
+def lob_curve_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Plot-ready step intervals of the online cohort's curve per line of business."""
+    return _points(kaplan_meier(lob_durations(Warehouse(spark, warehouse_dir)), by=("lob_id",)), by=("lob_id",))
