@@ -204,9 +204,16 @@ def rollup_to_members(
     measures: Sequence[Measure] = (),
     profiles: DataFrame | None = None,
     profile_cols: Sequence[str] = (),
+    by_member: bool = False,
 ) -> DataFrame:
     """Aggregate lines by ``keys`` and membership number (and calendar columns).
 
+    With ``by_member`` the final step is clustered on the membership number
+    alone, so per-member windows that follow (first visits) reuse that
+    partitioning instead of shuffling again.  After the first aggregation a
+    member has at most one row per version, key and day, so even the busiest
+    account adds only a few thousand rows to its task.
+
     ``days`` is the filtered calendar: one row per day, so its size is bounded
     by the calendar span and it is broadcast.  ``numbers`` and ``profiles`` grow
     with the member base; the optimizer picks their join strategy from runtime
@@ -227,6 +234,8 @@ def rollup_to_members(
             profiles.select("memberid", *profile_cols), F.col("member_id") == F.col("memberid")
         ).drop("memberid")
     group = [*keys, "member_id", *profile_cols, *(date_cols if days is not None else ())]
+    if by_member:
+        mapped = mapped.repartition("member_id")
     if measures:
         return mapped.groupBy(*group).agg(*[_MERGE[m.merge](m.name).alias(m.name) for m in measures])
     return mapped.select(*group).distinct()

@@ -73,7 +73,9 @@ def member_visits(
     """Distinct ``(*keys, member_id, trs_date)`` visits, member_id the membership number."""
     facts, cal = selected_lines(wh, lines, days)
     numbers = member_numbers(wh.dim_member_hist, members)
-    visits = rollup_to_members(facts, cal, numbers, keys=keys, date_cols=("date",), profiles=_profiles(wh, members))
+    visits = rollup_to_members(
+        facts, cal, numbers, keys=keys, date_cols=("date",), profiles=_profiles(wh, members), by_member=True
+    )
     return visits.withColumnRenamed("date", "trs_date")
 
 
