@@ -241,7 +241,9 @@ def monthly_cohort_retention(spark: SparkSession, warehouse_dir: str) -> DataFra
     wh = Warehouse(spark, warehouse_dir)
     facts = filter_lines(wh.fact_transline, LineSpec())
     days = wh.dim_date.select("date_id", F.trunc("date", "month").alias("month"))
-    active = rollup_to_members(facts, days, member_numbers(wh.dim_member_hist, MemberSpec()), date_cols=("month",))
+    active = rollup_to_members(
+        facts, days, member_numbers(wh.dim_member_hist, MemberSpec()), date_cols=("month",), by_member=True
+    )
     first = F.min("month").over(Window.partitionBy("member_id"))
     tagged = active.select("member_id", "month", first.alias("cohort_month"))
     counts = tagged.groupBy(
