@@ -51,3 +51,25 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` of fact data.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes`` of
+    the input (AQE then coalesces the small ones and splits skewed join
+    partitions); scans read splits of the same size.  Broadcasts stay under a
+    fixed threshold that Spark checks against each table's size, so a member
+    table that has grown past it is joined by shuffle instead.
+    """
+    partitions = max(200, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.parquet.filterPushdown": "true",
+    }

@@ -45,3 +45,13 @@ def test_non_member_report_is_written(spark, data_root):
     report = sales.non_member_category_sales(spark, f"{data_root}/sf0.01")
     assert report.columns == ["promoyear", "minor_cat_desc", "sales"]
     assert report.filter(F.col("promoyear").isNull()).count() == 0
+
+
+def test_scale_settings_size_partitions():
+    from rebuy.session import scale_settings
+
+    small = scale_settings(1 << 20)
+    big = scale_settings(100 * (1 << 40))
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
