@@ -31,14 +31,21 @@ HOT_SHARE = 0.002
 
 
 def hot_keys(lines: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
-    """Keys that hold at least ``min_share`` of the rows of ``lines`` (at most ``1 / min_share`` keys)."""
+    """Keys that hold at least ``min_share`` of the rows of ``lines`` (at most ``1 / min_share`` keys).
+
+    One Spark job: the per-key counts are shuffled once and reused for both
+    the total and the filter.
+    """
     counts = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(key).isNotNull())
-    total = counts.agg(F.sum("_n")).first()[0]
-    if not total:
-        return []
+    total = counts.agg(F.sum("_n").alias("_total"))
     limit = int(1 / min_share) + 1
-    heavy = counts.filter(F.col("_n") >= F.lit(min_share * total)).orderBy(F.col("_n").desc()).limit(limit)
-    return [r[key] for r in heavy.collect()]
+    heavy = (
+        counts.crossJoin(F.broadcast(total))
+        .filter(F.col("_n") >= F.col("_total") * F.lit(min_share))
+        .orderBy(F.col("_n").desc())
+        .limit(limit)
+    )
+    return [r[key] for r in heavy.select(key).collect()]
 
 
 def _default_salts(lines: DataFrame) -> int:

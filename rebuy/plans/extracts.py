@@ -50,7 +50,10 @@ def _member_sales_lines(wh: Warehouse, distinct: bool) -> DataFrame:
         # Identical lines (all nine union columns equal) count once.
         lines = lines.distinct()
     numbers = member_numbers(wh.dim_member_hist, MemberSpec())
-    return balanced_join(lines, numbers, "member_id").select(
+    # Hot versions are found on the raw member column of both fact tables, so
+    # the detection reads one column and does not run the union's distinct.
+    raw = retail.select("member_id").unionByName(pharmacy.select("member_id"))
+    return balanced_join(lines, numbers, "member_id", hot=hot_keys(raw, "member_id")).select(
         "lob_id",
         F.col("membership_number").alias("member_id"),
         "trs_date",
