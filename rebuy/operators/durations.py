@@ -78,6 +78,7 @@ def repurchase_durations(
     by: Sequence[str] = (),
     per_stratum: bool = False,
     day: str = "trs_date",
+    keep_days: bool = False,
 ) -> DataFrame:
     """``(*by, member_id, duration, purchase)`` from distinct visits.
 
@@ -86,7 +87,8 @@ def repurchase_durations(
     business) the member's first two visits are chosen across strata, ordered
     by day then stratum, and every stratum among them gets the member's
     outcome; ``per_stratum=True`` instead treats each stratum on its own, with
-    its own span.
+    its own span.  ``keep_days=True`` adds the member's ``first_day`` and
+    ``second_day`` (NULL without a return), taken from the same kept visits.
     """
     if censoring not in CENSORING:
         raise ValueError(f"censoring must be one of {CENSORING}")
@@ -103,12 +105,15 @@ def repurchase_durations(
         ends = visits.groupBy(*scope).agg(F.max(day).alias("_end"))
         members = _attach(members, ends, scope)
         censor_at = days_between("first_day", "_end")
+    days = [F.col("first_day"), F.when(F.col("gap") > 0, F.col("last_day")).alias("second_day")] if keep_days else []
     outcome = members.select(
         *owner,
+        *days,
         censor_duration(F.col("gap"), censor_at).alias("duration"),
         purchase_flag(F.col("gap")).alias("purchase"),
     )
     if by and not per_stratum:
         pairs = kept.select(*by, "member_id").distinct()
         outcome = pairs.join(outcome, "member_id")
-    return outcome.select(*by, "member_id", "duration", "purchase")
+    day_cols = ["first_day", "second_day"] if keep_days else []
+    return outcome.select(*by, "member_id", *day_cols, "duration", "purchase")

@@ -35,6 +35,7 @@ from rebuy.operators.kaplan_meier import (
     days_to_repurchase as _days_to_repurchase,
 )
 from rebuy.operators.kaplan_meier import (
+    CURVE_COLUMNS,
     kaplan_meier,
     survival_at,
     with_repurchase_prob,
@@ -282,3 +283,36 @@ def online_curve_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def lob_curve_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Plot-ready step intervals of the online cohort's curve per line of business."""
     return _points(kaplan_meier(lob_durations(Warehouse(spark, warehouse_dir)), by=("lob_id",)), by=("lob_id",))
+
+
+def member_repurchase_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """One row per food member: first and second purchase day, duration, outcome and loyalty level.
+
+    The member-level table behind the food curve, for analysts who attach
+    their own features.  ``second_day`` is NULL for members who never came
+    back (their duration is the censoring span); ``lv`` is NULL for members
+    without a profile.  Both sides are keyed by member, so the profile join is
+    one shuffle on ``member_id`` with no broadcast of a member-sized table.
+    """
+    wh = Warehouse(spark, warehouse_dir)
+    durations = _durations(food_visits(wh), keep_days=True)
+    levels = wh.mx_members.select(F.col("memberid").alias("member_id"), normalised_level("lv").alias("lv"))
+    return durations.join(levels, "member_id", "left").select(
+        "member_id", "first_day", "second_day", F.col("duration").cast("int"), "purchase", "lv"
+    )
+
+
+def weekly_repurchase_curves(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Food repurchase curves per promo week of the member's first purchase.
+
+    Durations use the same global censoring span as the food curve, so the
+    weekly curves split that curve by when members started and show whether
+    repurchase speeds up or slows down over time.  The calendar (one row per
+    day) is broadcast to label each member's first day.
+    """
+    wh = Warehouse(spark, warehouse_dir)
+    durations = _durations(food_visits(wh), keep_days=True)
+    weeks = wh.dim_date.select(F.col("date").alias("first_day"), "promoyear", "promoweek")
+    labelled = durations.join(F.broadcast(weeks), "first_day")
+    curve = kaplan_meier(labelled, by=("promoyear", "promoweek"))
+    return curve.select("promoyear", "promoweek", *CURVE_COLUMNS)
