@@ -23,8 +23,9 @@ def geometric_rate(durations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _points(rates: DataFrame, values: Sequence, name: str, dtype: str) -> DataFrame:
-    points = rates.sparkSession.createDataFrame([(v,) for v in values], f"{name} {dtype}")
-    return rates.crossJoin(F.broadcast(points))
+    # One row per segment and requested value: the values are parameters,
+    # expanded in place on each (small) segment row.
+    return rates.withColumn(name, F.explode(F.array(*[F.lit(v).cast(dtype) for v in values])))
 
 
 def geometric_cdf(rates: DataFrame, days: Sequence[int]) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Two-sided 95% normal quantile.
@@ -75,14 +75,48 @@ def kaplan_meier(durations: DataFrame, by: Sequence[str] = (), z: float = Z95) -
     )
 
 
-def _horizon_table(spark, horizons: Sequence[int], name: str = "horizon") -> DataFrame:
-    hs = sorted(set(int(h) for h in horizons))
-    prev = [None, *hs[:-1]]
-    return spark.createDataFrame(list(zip(hs, prev)), f"{name} int, _prev int")
-
+def _read_at(curve: DataFrame, by: Sequence[str], points: Column, name: str, fields: Sequence[str]) -> DataFrame:
+    """An as-of lookup of the step function at ``points`` (an array column of days).
 
-def _last_at_or_before(point: str, fields: Sequence[str]):
-    return F.max(F.when(F.col("time") <= F.col(point), F.struct(F.col("time"), *[F.col(f) for f in fields])))
+    Marker rows, one per stratum and point, are put in among the curve rows
+    and one ordered running window per stratum carries the last curve row at
+    or before each marker forward (curve rows sort before a marker on the same
+    day), with running totals of members and events.  The work is linear in
+    curve rows plus points, and the curve is bounded by the days in the
+    window, so the per-stratum sort stays small.  Markers also carry the
+    stratum's largest time (``_last``) and member total (``_total``).
+    """
+    markers = (
+        curve.groupBy(*by)
+        .agg(F.max("time").alias("_last"), F.sum(F.col("n_event") + F.col("n_censor")).alias("_total"))
+        .filter(F.col("_last").isNotNull())
+        .select(*by, "_last", "_total", F.explode(points).alias("time"), F.lit(1).alias("_kind"))
+    )
+    steps = curve.select(
+        *by,
+        "time",
+        F.lit(0).alias("_kind"),
+        (F.col("n_event") + F.col("n_censor")).alias("_n_at"),
+        "n_event",
+        *fields,
+    )
+    running = (
+        Window.partitionBy(*by)
+        .orderBy("time", "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    row = F.struct(F.col("time").alias("time"), F.col("_n_at").alias("n_at"), *[F.col(f) for f in fields])
+    merged = steps.unionByName(markers, allowMissingColumns=True).select(
+        *by,
+        "time",
+        "_kind",
+        "_last",
+        "_total",
+        F.last(F.when(F.col("_kind") == 0, row), ignorenulls=True).over(running).alias("_at"),
+        F.coalesce(F.sum("_n_at").over(running), F.lit(0)).alias("_cum_at"),
+        F.coalesce(F.sum("n_event").over(running), F.lit(0)).alias("_cum_event"),
+    )
+    return merged.filter(F.col("_kind") == 1).withColumnRenamed("time", name).drop("_kind")
 
 
 def survival_at(
@@ -98,27 +132,21 @@ def survival_at(
     of durations >= h; ``n_event`` counts events after the previous horizon up
     to and including ``h``.  A horizon past the stratum's largest duration
     gives no row unless ``extend``, where it keeps the last values.
-    The horizon list is a handful of parameters, broadcast against the
-    (day-bounded) curve.
     """
     by = list(by)
-    table = _horizon_table(curve.sparkSession, horizons)
-    joined = curve.crossJoin(F.broadcast(table))
-    after_prev = F.col("_prev").isNull() | (F.col("time") > F.col("_prev"))
-    agg = joined.groupBy(*by, "horizon").agg(
-        _last_at_or_before("horizon", ("survival", "std_err", "lower", "upper")).alias("_at"),
-        F.sum(F.when(F.col("time") >= F.col("horizon"), F.col("n_event") + F.col("n_censor"))).alias("_risk"),
-        F.sum(F.when(after_prev & (F.col("time") <= F.col("horizon")), F.col("n_event"))).alias("_events"),
-        F.max("time").alias("_last"),
-    )
+    hs = sorted(set(int(h) for h in horizons))
+    fields = ("survival", "std_err", "lower", "upper")
+    read = _read_at(curve, by, F.array(*[F.lit(h) for h in hs]), "horizon", fields)
     if not extend:
-        agg = agg.filter(F.col("horizon") <= F.col("_last"))
+        read = read.filter(F.col("horizon") <= F.col("_last"))
     seen = F.col("_at").isNotNull()
-    return agg.select(
+    on_day = F.when(seen & (F.col("_at.time") == F.col("horizon")), F.col("_at.n_at")).otherwise(F.lit(0))
+    previous = F.lag("_cum_event").over(Window.partitionBy(*by).orderBy("horizon"))
+    return read.select(
         *by,
         F.col("horizon").alias("time"),
-        F.coalesce("_risk", F.lit(0)).cast("long").alias("n_risk"),
-        F.coalesce("_events", F.lit(0)).cast("long").alias("n_event"),
+        (F.col("_total") - F.col("_cum_at") + on_day).cast("long").alias("n_risk"),
+        (F.col("_cum_event") - F.coalesce(previous, F.lit(0))).cast("long").alias("n_event"),
         F.when(seen, F.col("_at.survival")).otherwise(F.lit(1.0)).alias("survival"),
         F.when(seen, F.col("_at.std_err")).otherwise(F.lit(0.0)).alias("std_err"),
         F.when(seen, F.col("_at.lower")).otherwise(F.lit(1.0)).alias("lower"),
@@ -174,12 +202,10 @@ def curve_grid(curve: DataFrame, step: int = 30, until: int = 720, by: Sequence[
     last row's values.
     """
     by = list(by)
-    spark = curve.sparkSession
-    grid = spark.range(0, until + 1, step).select(F.col("id").cast("int").alias("day"))
-    joined = curve.crossJoin(F.broadcast(grid))
-    agg = joined.groupBy(*by, "day").agg(_last_at_or_before("day", ("survival", "lower", "upper")).alias("_at"))
+    days = F.sequence(F.lit(0), F.lit(until), F.lit(step))
+    read = _read_at(curve, by, days, "day", ("survival", "lower", "upper"))
     seen = F.col("_at").isNotNull()
-    return agg.select(
+    return read.select(
         *by,
         "day",
         F.when(seen, F.col("_at.survival")).otherwise(F.lit(1.0)).alias("survival"),
