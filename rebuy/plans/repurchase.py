@@ -48,6 +48,11 @@ from rebuy.operators.lines import (
     CalendarSpec,
     LineSpec,
     MemberSpec,
+    calendar,
+    date_id_bounds,
+    filter_lines,
+    member_numbers,
+    rollup_to_members,
 )
 from rebuy.plans.common import (
     FOOD_DAYS,
@@ -316,3 +321,31 @@ def weekly_repurchase_curves(spark: SparkSession, warehouse_dir: str) -> DataFra
     labelled = durations.join(F.broadcast(weeks), "first_day")
     curve = kaplan_meier(labelled, by=("promoyear", "promoweek"))
     return curve.select("promoyear", "promoweek", *CURVE_COLUMNS)
+
+
+def all_lines_visits(wh: Warehouse) -> DataFrame:
+    """Distinct member days from fiscal 2022 over retail sale lines and pharmacy lines together.
+
+    The visit side of the all-lines member sales table: any retail sale line
+    or pharmacy line makes a visit, shared accounts excluded.  Each fact table
+    is cut to ``(member_id, date_id)`` and de-duplicated on those keys before
+    the two are combined, so neither the nine-column union nor its distinct
+    is needed to find the days.
+    """
+    cal = calendar(wh.dim_date, FOOD_DAYS)
+    bounds = date_id_bounds(FOOD_DAYS, cal)
+    retail = filter_lines(wh.fact_transline, LineSpec(), bounds).select("member_id", "date_id")
+    pharmacy = wh.fact_ph_transline.filter(F.col("date_id").between(*bounds)).select("member_id", "date_id")
+    numbers = member_numbers(wh.dim_member_hist, MemberSpec())
+    visits = rollup_to_members(retail.unionByName(pharmacy), cal, numbers, by_member=True)
+    return visits.withColumnRenamed("date", "trs_date")
+
+
+def all_lines_repurchase_horizons(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Repurchase survival over retail and pharmacy visits together at 1, 7, 31 and 360 days.
+
+    The household view: a member counts as back when they buy anything again,
+    in a store or at the pharmacy.
+    """
+    durations = _durations(all_lines_visits(Warehouse(spark, warehouse_dir)))
+    return survival_at(kaplan_meier(durations), FOOD_HORIZONS)
