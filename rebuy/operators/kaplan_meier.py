@@ -78,45 +78,50 @@ def kaplan_meier(durations: DataFrame, by: Sequence[str] = (), z: float = Z95) -
 def _read_at(curve: DataFrame, by: Sequence[str], points: Column, name: str, fields: Sequence[str]) -> DataFrame:
     """An as-of lookup of the step function at ``points`` (an array column of days).
 
-    Marker rows, one per stratum and point, are put in among the curve rows
-    and one ordered running window per stratum carries the last curve row at
-    or before each marker forward (curve rows sort before a marker on the same
-    day), with running totals of members and events.  The work is linear in
-    curve rows plus points, and the curve is bounded by the days in the
-    window, so the per-stratum sort stays small.  Markers also carry the
-    stratum's largest time (``_last``) and member total (``_total``).
+    The first curve row of each stratum also emits one marker row per point,
+    so markers exist exactly for the strata the curve has.  One ordered
+    window per stratum then carries the last curve row at or before each
+    marker forward (curve rows sort before a marker on the same day), with
+    running totals of members and events.  The work is linear in curve rows
+    plus points, and the curve is bounded by the days in the window, so the
+    per-stratum sort stays small.  Each marker row carries ``_at`` (that curve
+    row), ``_cum_at`` and ``_cum_event`` (totals up to the point),
+    ``_prev_event`` (events up to the previous point), and the stratum's
+    largest time ``_last`` and member total ``_total``.
     """
-    markers = (
-        curve.groupBy(*by)
-        .agg(F.max("time").alias("_last"), F.sum(F.col("n_event") + F.col("n_censor")).alias("_total"))
-        .filter(F.col("_last").isNotNull())
-        .select(*by, "_last", "_total", F.explode(points).alias("time"), F.lit(1).alias("_kind"))
+    first = F.row_number().over(Window.partitionBy(*by).orderBy("time")) == 1
+    own = F.array(F.struct(F.col("time").alias("t"), F.lit(0).alias("k")))
+    marks = F.transform(points, lambda p: F.struct(p.cast("int").alias("t"), F.lit(1).alias("k")))
+    rows = curve.withColumn("_first", first).select(
+        *by, "time", "n_event", "n_censor", *fields, F.explode(F.when(F.col("_first"), F.concat(own, marks)).otherwise(own)).alias("_r")
     )
-    steps = curve.select(
+    step = F.col("_r.k") == 0
+    n_at = F.col("n_event") + F.col("n_censor")
+    flat = rows.select(
         *by,
-        "time",
-        F.lit(0).alias("_kind"),
-        (F.col("n_event") + F.col("n_censor")).alias("_n_at"),
-        "n_event",
-        *fields,
-    )
-    running = (
-        Window.partitionBy(*by)
-        .orderBy("time", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        F.col("_r.t").alias("_point"),
+        F.col("_r.k").alias("_kind"),
+        F.when(step, n_at).alias("_n_at"),
+        F.when(step, F.col("n_event")).alias("_n_event"),
+        F.when(step, F.struct(F.col("time").alias("time"), n_at.alias("n_at"), *[F.col(f) for f in fields])).alias("_row"),
     )
-    row = F.struct(F.col("time").alias("time"), F.col("_n_at").alias("n_at"), *[F.col(f) for f in fields])
-    merged = steps.unionByName(markers, allowMissingColumns=True).select(
+    ordered = Window.partitionBy(*by).orderBy("_point", "_kind")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    read = flat.select(
         *by,
-        "time",
+        "_point",
         "_kind",
-        "_last",
-        "_total",
-        F.last(F.when(F.col("_kind") == 0, row), ignorenulls=True).over(running).alias("_at"),
+        F.last("_row", ignorenulls=True).over(running).alias("_at"),
         F.coalesce(F.sum("_n_at").over(running), F.lit(0)).alias("_cum_at"),
-        F.coalesce(F.sum("n_event").over(running), F.lit(0)).alias("_cum_event"),
+        F.coalesce(F.sum("_n_event").over(running), F.lit(0)).alias("_cum_event"),
+        F.max(F.when(F.col("_kind") == 0, F.col("_point"))).over(whole).alias("_last"),
+        F.sum("_n_at").over(whole).alias("_total"),
     )
-    return merged.filter(F.col("_kind") == 1).withColumnRenamed("time", name).drop("_kind")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    marker_events = F.when(F.col("_kind") == 1, F.col("_cum_event"))
+    read = read.withColumn("_prev_event", F.coalesce(F.last(marker_events, ignorenulls=True).over(before), F.lit(0)))
+    return read.filter(F.col("_kind") == 1).withColumnRenamed("_point", name).drop("_kind")
 
 
 def survival_at(
@@ -141,12 +146,11 @@ def survival_at(
         read = read.filter(F.col("horizon") <= F.col("_last"))
     seen = F.col("_at").isNotNull()
     on_day = F.when(seen & (F.col("_at.time") == F.col("horizon")), F.col("_at.n_at")).otherwise(F.lit(0))
-    previous = F.lag("_cum_event").over(Window.partitionBy(*by).orderBy("horizon"))
     return read.select(
         *by,
         F.col("horizon").alias("time"),
         (F.col("_total") - F.col("_cum_at") + on_day).cast("long").alias("n_risk"),
-        (F.col("_cum_event") - F.coalesce(previous, F.lit(0))).cast("long").alias("n_event"),
+        (F.col("_cum_event") - F.col("_prev_event")).cast("long").alias("n_event"),
         F.when(seen, F.col("_at.survival")).otherwise(F.lit(1.0)).alias("survival"),
         F.when(seen, F.col("_at.std_err")).otherwise(F.lit(0.0)).alias("std_err"),
         F.when(seen, F.col("_at.lower")).otherwise(F.lit(1.0)).alias("lower"),
