@@ -44,8 +44,10 @@ def kaplan_meier(durations: DataFrame, by: Sequence[str] = (), z: float = Z95) -
     """
     by = list(by)
     table = risk_table(durations, by)
-    whole = Window.partitionBy(*by)
-    upto = Window.partitionBy(*by).orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Both frames share one ordering, so a single sort per stratum serves them.
+    ordered = Window.partitionBy(*by).orderBy("time")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n_risk = F.sum("n_at").over(whole) - F.sum("n_at").over(upto) + F.col("n_at")
     staged = table.select(
         *by,
