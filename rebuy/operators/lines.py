@@ -70,8 +70,8 @@ def date_id_of(day: date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
-def filter_lines(lines: DataFrame, spec: LineSpec, date_ids: tuple[int, int] | None = None) -> DataFrame:
-    """Apply the line predicates; they reach the Parquet scan as pushed filters."""
+def line_conditions(spec: LineSpec, date_ids: tuple[int, int] | None = None) -> list[Column]:
+    """The line predicates of ``spec`` as separate conditions (categories excluded)."""
     cond: list[Column] = [F.col("record_type").isin(*spec.record_types)]
     if spec.lob_ids is not None:
         cond.append(F.col("lob_id").isin(*spec.lob_ids))
@@ -83,8 +83,13 @@ def filter_lines(lines: DataFrame, spec: LineSpec, date_ids: tuple[int, int] | N
         cond.append(F.col("transline_amount") > 0)
     if date_ids is not None:
         cond.append(F.col("date_id").between(date_ids[0], date_ids[1]))
+    return cond
+
+
+def filter_lines(lines: DataFrame, spec: LineSpec, date_ids: tuple[int, int] | None = None) -> DataFrame:
+    """Apply the line predicates; they reach the Parquet scan as pushed filters."""
     out = lines
-    for c in cond:
+    for c in line_conditions(spec, date_ids):
         out = out.filter(c)
     return out
 
@@ -97,21 +102,29 @@ def category_items(items: DataFrame, major: str, minor: str, ignore_case: bool =
     )
 
 
-def calendar(dates: DataFrame, spec: CalendarSpec) -> DataFrame:
-    """The calendar rows a job reads."""
-    out = dates
+def day_conditions(spec: CalendarSpec) -> list[Column]:
+    """The calendar predicates of ``spec`` over ``date``, ``finyear``, ``promoyear``, ``promoweek``."""
+    cond: list[Column] = []
     if spec.start is not None:
-        out = out.filter(F.col("date") >= F.lit(spec.start))
+        cond.append(F.col("date") >= F.lit(spec.start))
     if spec.end is not None:
-        out = out.filter(F.col("date") <= F.lit(spec.end))
+        cond.append(F.col("date") <= F.lit(spec.end))
     if spec.min_finyear is not None:
-        out = out.filter(F.col("finyear") >= spec.min_finyear)
+        cond.append(F.col("finyear") >= spec.min_finyear)
     if spec.min_promoyear is not None:
-        out = out.filter(F.col("promoyear") >= spec.min_promoyear)
+        cond.append(F.col("promoyear") >= spec.min_promoyear)
     if spec.promo_years is not None:
-        out = out.filter(F.col("promoyear").isin(*spec.promo_years))
+        cond.append(F.col("promoyear").isin(*spec.promo_years))
     if spec.promo_weeks is not None:
-        out = out.filter(F.col("promoweek").between(*spec.promo_weeks))
+        cond.append(F.col("promoweek").between(*spec.promo_weeks))
+    return cond
+
+
+def calendar(dates: DataFrame, spec: CalendarSpec) -> DataFrame:
+    """The calendar rows a job reads."""
+    out = dates
+    for c in day_conditions(spec):
+        out = out.filter(c)
     return out
 
 
@@ -149,15 +162,23 @@ def member_numbers(hist: DataFrame, spec: MemberSpec | None = None) -> DataFrame
     return out
 
 
-def filter_numbers(df: DataFrame, spec: MemberSpec, col: str = "member_id") -> DataFrame:
-    """Keep or drop membership numbers as the spec says."""
-    out = df
+def number_conditions(spec: MemberSpec, col: str = "member_id") -> list[Column]:
+    """The membership-number predicates of ``spec`` on column ``col``."""
+    cond: list[Column] = []
     if spec.include is not None:
-        out = out.filter(F.col(col).isin(*spec.include))
+        cond.append(F.col(col).isin(*spec.include))
     if spec.exclude:
-        out = out.filter(~F.col(col).isin(*spec.exclude))
+        cond.append(~F.col(col).isin(*spec.exclude))
     if spec.above is not None:
-        out = out.filter(F.col(col) > spec.above)
+        cond.append(F.col(col) > spec.above)
+    return cond
+
+
+def filter_numbers(df: DataFrame, spec: MemberSpec, col: str = "member_id") -> DataFrame:
+    """Keep or drop membership numbers as the spec says."""
+    out = df
+    for c in number_conditions(spec, col):
+        out = out.filter(c)
     return out
 
 

@@ -6,12 +6,15 @@ only, shared accounts excluded); each job passes its own windows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rebuy.functions.members import is_non_employee
 from rebuy.operators.lines import (
     FOOD,
     ORDINARY_MEMBER_FLOOR,
@@ -22,14 +25,18 @@ from rebuy.operators.lines import (
     calendar,
     category_items,
     date_id_bounds,
+    day_conditions,
     filter_lines,
     first_time,
+    line_conditions,
     line_count,
     member_numbers,
     member_profiles,
+    number_conditions,
     rollup_to_members,
     total_sales,
 )
+from rebuy.session import output_path, write_table
 from rebuy.sources.warehouse import Warehouse
 
 # Food lines from fiscal year 2022, ordinary members only.
@@ -175,3 +182,100 @@ def in_cohort(df: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def sales_measures() -> tuple[Measure, ...]:
     return (total_sales(), line_count())
+
+
+@dataclass(frozen=True, eq=False)
+class Selection:
+    """One named visit selection: which lines, days and members count, optionally within a cohort."""
+
+    lines: LineSpec
+    days: CalendarSpec
+    members: MemberSpec
+    cohort: DataFrame | None = None
+
+
+def _all_of(conds: Sequence[Column]) -> Column:
+    return reduce(lambda a, b: a & b, conds, F.lit(True))
+
+
+def _by_selection(df: DataFrame, name: str, special: Sequence[str], narrow) -> DataFrame:
+    """Apply ``narrow(rows, selection)`` to the rows of each selection in ``special`` only."""
+    if not special:
+        return df
+    parts = [df.filter(~F.col(name).isin(*special))]
+    parts += [narrow(df.filter(F.col(name) == s), s) for s in special]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def selection_visits(wh: Warehouse, selections: Mapping[str, Selection], name: str = "selection") -> DataFrame:
+    """Distinct ``(name, member_id, trs_date)`` visits of several selections from one scan of the lines.
+
+    Each line is read once: it is dated through the broadcast calendar (one
+    row per day) and tagged with every selection whose line and day rules it
+    meets, then the tagged lines are reduced to distinct (selection, member
+    version, day) rows with map-side partial aggregation, so hot accounts
+    shrink to a row per day before the first shuffle.  That reduced table is
+    written to the shared folder once, so the steps that treat selections
+    differently read it rather than the lines again: category rules (an item
+    semi join) run on the rows of the selections that have them, and member
+    rules, profiles and cohorts become per-selection conditions after the
+    membership numbers are looked up.  The result is clustered on the
+    membership number, ready for per-member windows.
+
+    Gives the same visits per selection as selecting each one on its own.
+    """
+    spark = wh.spark
+    bounds = [date_id_bounds(sel.days, calendar(wh.dim_date, sel.days)) for sel in selections.values()]
+    lines = wh.fact_transline
+    if all(b is not None for b in bounds):
+        lines = lines.filter(F.col("date_id").between(min(b[0] for b in bounds), max(b[1] for b in bounds)))
+    days = wh.dim_date.select("date_id", "date", "finyear", "promoyear", "promoweek")
+    dated = lines.join(F.broadcast(days), "date_id")
+    tags = F.array(
+        *[
+            F.when(_all_of([*line_conditions(sel.lines), *day_conditions(sel.days)]), F.lit(label))
+            for label, sel in selections.items()
+        ]
+    )
+    categorised = [label for label, sel in selections.items() if sel.lines.categories is not None]
+    item = F.when(F.col(name).isin(*categorised), F.col("item_id")) if categorised else F.lit(None)
+    tagged = (
+        dated.select("member_id", "date", "item_id", F.explode(F.array_compact(tags)).alias(name))
+        .select(name, "member_id", F.col("date").alias("trs_date"), item.cast("bigint").alias("_item"))
+        .distinct()
+    )
+    tagged = write_table(tagged, output_path(spark, "selection_visits"))
+
+    def in_category(rows: DataFrame, label: str) -> DataFrame:
+        spec = selections[label].lines
+        items = category_items(wh.dim_item, *spec.categories, ignore_case=spec.ignore_case)
+        return rows.join(items.select(F.col("item_id").alias("_item")), "_item", "left_semi")
+
+    visits = _by_selection(tagged, name, categorised, in_category).drop("_item")
+    numbers = member_numbers(wh.dim_member_hist)
+    mapped = visits.join(numbers, "member_id").select(name, F.col("membership_number").alias("member_id"), "trs_date")
+    profiled = [label for label, sel in selections.items() if sel.members.require_profile or sel.members.non_employee]
+    if profiled:
+        profiles = wh.mx_members.select("memberid", "isemployee")
+        mapped = mapped.join(profiles, F.col("member_id") == F.col("memberid"), "left")
+    cohorts = [label for label, sel in selections.items() if sel.cohort is not None]
+    if cohorts:
+        # One row per (member, selection) of each cohort; joined on both, so a
+        # member's rows of other selections find no partner.
+        members = reduce(
+            DataFrame.unionByName,
+            [selections[c].cohort.select("member_id", F.lit(c).alias(name), F.lit(True).alias("_in_cohort")) for c in cohorts],
+        ).distinct()
+        mapped = mapped.join(members, ["member_id", name], "left")
+    keep = F.lit(False)
+    for label, sel in selections.items():
+        cond = number_conditions(sel.members, "member_id")
+        if label in profiled:
+            cond.append(F.col("memberid").isNotNull())
+        if sel.members.non_employee:
+            cond.append(is_non_employee("isemployee"))
+        if label in cohorts:
+            cond.append(F.col("_in_cohort").isNotNull())
+        keep = keep | ((F.col(name) == label) & _all_of(cond))
+    kept = mapped.filter(keep).select(name, "member_id", "trs_date")
+    return kept.repartition("member_id").distinct()

@@ -61,9 +61,11 @@ from rebuy.plans.common import (
     FOOD_MEMBERS,
     FUEL_WINDOW,
     PROFILED,
+    Selection,
     in_cohort,
     member_visits,
     online_food_cohort,
+    selection_visits,
 )
 from rebuy.session import output_path, write_table
 from rebuy.sources.warehouse import Warehouse
@@ -74,6 +76,8 @@ LOB_HORIZONS = (1, 7, 31, 360)
 EXTENDED_HORIZONS = (1, 7, 31, 360, 2000)
 
 ONLINE_LINES = LineSpec(lob_ids=(1, 2), online=True)
+FUEL_LINES = LineSpec(lob_ids=(FUEL,), positive_only=True)
+WINE_LINES = LineSpec(lob_ids=(WINE_SHOP,), positive_only=True, categories=PREMIUM_WINE)
 ONLINE_CURVE_DAYS = CalendarSpec(start=date(2022, 5, 17), end=date(2022, 11, 1))
 COHORT_DAYS = CalendarSpec(start=date(2021, 10, 31), end=date(2022, 11, 1))
 LOB_MEMBERS = MemberSpec(above=ORDINARY_MEMBER_FLOOR, require_profile=True)
@@ -87,12 +91,11 @@ def food_visits(wh: Warehouse) -> DataFrame:
 
 
 def fuel_visits(wh: Warehouse) -> DataFrame:
-    return member_visits(wh, LineSpec(lob_ids=(FUEL,), positive_only=True), FUEL_WINDOW, PROFILED)
+    return member_visits(wh, FUEL_LINES, FUEL_WINDOW, PROFILED)
 
 
 def wine_visits(wh: Warehouse) -> DataFrame:
-    lines = LineSpec(lob_ids=(WINE_SHOP,), positive_only=True, categories=PREMIUM_WINE)
-    return member_visits(wh, lines, FUEL_WINDOW, PROFILED)
+    return member_visits(wh, WINE_LINES, FUEL_WINDOW, PROFILED)
 
 
 def online_visits(wh: Warehouse) -> DataFrame:
@@ -241,21 +244,29 @@ def lv_repurchase_horizons(spark: SparkSession, warehouse_dir: str) -> DataFrame
     return survival_at(curve, FUEL_HORIZONS, by=("lv",))
 
 
+def curve_selections(wh: Warehouse) -> dict[str, Selection]:
+    """The food, fuel, wine and online curves' visit selections, by curve name."""
+    return {
+        "food": Selection(FOOD_LINES, FOOD_DAYS, FOOD_MEMBERS),
+        "fuel": Selection(FUEL_LINES, FUEL_WINDOW, PROFILED),
+        "wine": Selection(WINE_LINES, FUEL_WINDOW, PROFILED),
+        "online": Selection(ONLINE_LINES, ONLINE_CURVE_DAYS, PROFILED, cohort=online_food_cohort(wh)),
+    }
+
+
 def days_to_repurchase(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """First day by which 75% have bought again, for the food, fuel, wine and online curves."""
+    """First day by which 75% have bought again, for the food, fuel, wine and online curves.
+
+    The four curves' visits come from one scan of the lines, each line tagged
+    with the curves it belongs to; durations, censoring span and curve are
+    then computed per curve, as if each were selected on its own.
+    """
     wh = Warehouse(spark, warehouse_dir)
-    named = {
-        "food": food_durations(wh),
-        "fuel": fuel_durations(wh),
-        "wine": wine_durations(wh),
-        "online": online_durations(wh),
-    }
-    curves = None
-    for name, durations in named.items():
-        labelled = kaplan_meier(durations).withColumn("curve", F.lit(name))
-        curves = labelled if curves is None else curves.unionByName(labelled)
-    days = _days_to_repurchase(curves, share=0.75, by=("curve",))
-    names = spark.createDataFrame([(n,) for n in named], "curve string")
+    selections = curve_selections(wh)
+    visits = selection_visits(wh, selections, name="curve")
+    durations = _durations(visits, by=("curve",), per_stratum=True)
+    days = _days_to_repurchase(kaplan_meier(durations, by=("curve",)), share=0.75, by=("curve",))
+    names = spark.createDataFrame([(n,) for n in selections], "curve string")
     return names.join(days, "curve", "left").select("curve", F.col("day").cast("int"))
 
 
