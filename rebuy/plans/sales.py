@@ -87,20 +87,39 @@ def segment_figures(basket_rows: DataFrame) -> DataFrame:
     """Means per (lob_id, promoyear) plus one overall row with both keys NULL.
 
     ``mean_trips`` and ``mean_spend`` average member-years, ``mean_basket``
-    averages baskets; NULL sales are skipped.
+    averages baskets; NULL sales are skipped.  One pass: baskets roll up to
+    member-years (trips, spend and the number of priced baskets), and one
+    grouping-sets aggregation over those gives every segment and the overall
+    row as sums and counts, so the baskets are read once.  A seed row with no
+    weight keeps the overall row present when there are no baskets.
     """
-    years = yearly_trips(basket_rows)
     keys = ["lob_id", "promoyear"]
-    per_year = [_avg("trips").alias("mean_trips"), _avg("spend").alias("mean_spend")]
-    per_basket = [_avg("sales").alias("mean_basket")]
-    segments = years.groupBy(*keys).agg(*per_year).join(basket_rows.groupBy(*keys).agg(*per_basket), keys)
-    overall = (
-        years.agg(*per_year)
-        .crossJoin(basket_rows.agg(*per_basket))
-        .select(F.lit(None).cast("int").alias("lob_id"), F.lit(None).cast("int").alias("promoyear"), "*")
-    )
-    cols = [*keys, "mean_trips", "mean_basket", "mean_spend"]
-    return segments.select(*cols).unionByName(overall.select(*cols))
+    years = basket_rows.groupBy("lob_id", "member_id", "promoyear").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("sales").alias("spend"),
+        F.count("sales").alias("priced"),
+    )
+    seed = years.sparkSession.createDataFrame(
+        [(None, None, None, None, None, True)],
+        "lob_id int, promoyear int, trips long, spend decimal(38,2), priced long, _seed boolean",
+    )
+    rows = years.select(*keys, "trips", "spend", "priced", F.lit(False).alias("_seed")).unionByName(seed)
+    sums = rows.groupingSets([keys, []], *keys).agg(
+        F.sum(F.col("trips").cast("double")).alias("_trips"),
+        F.count(F.when(~F.col("_seed"), 1)).alias("_years"),
+        F.sum(F.col("spend").cast("double")).alias("_spend"),
+        F.count("spend").alias("_spent"),
+        F.sum("priced").alias("_priced"),
+        F.min(F.col("_seed").cast("int")).alias("_only_seed"),
+        F.grouping_id().alias("_g"),
+    )
+    sums = sums.filter((F.col("_g") != 0) | (F.col("_only_seed") == 0))
+    return sums.select(
+        *keys,
+        F.try_divide(F.col("_trips"), F.col("_years").cast("double")).alias("mean_trips"),
+        F.try_divide(F.col("_spend"), F.col("_priced").cast("double")).alias("mean_basket"),
+        F.try_divide(F.col("_spend"), F.col("_spent").cast("double")).alias("mean_spend"),
+    )
 
 
 def segment_means(spark: SparkSession, warehouse_dir: str) -> DataFrame:
