@@ -171,34 +171,36 @@ def curve_points(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``(*by, time_from, time_to, survival, lower, upper, n_censor,
     repurchase_prob)``: an origin row at day 0 with everything at 1 (unless the
     curve itself starts at 0), then one row per curve row running to the next
-    row's time (NULL for the last).
+    row's time (NULL for the last).  One window pass: the stratum's first row
+    also emits the origin row.
     """
     by = list(by)
     w = Window.partitionBy(*by).orderBy("time")
-    steps = curve.select(
-        *by,
+    step = F.struct(
         F.col("time").alias("time_from"),
         F.lead("time").over(w).alias("time_to"),
-        "survival",
-        "lower",
-        "upper",
-        "n_censor",
+        F.col("survival"),
+        F.col("lower"),
+        F.col("upper"),
+        F.col("n_censor"),
     )
-    origin = (
-        curve.groupBy(*by)
-        .agg(F.min("time").alias("time_to"))
-        .filter(F.col("time_to") > 0)
-        .select(
-            *by,
-            F.lit(0).alias("time_from"),
-            "time_to",
-            F.lit(1.0).alias("survival"),
-            F.lit(1.0).alias("lower"),
-            F.lit(1.0).alias("upper"),
-            F.lit(0).cast("long").alias("n_censor"),
-        )
+    origin = F.struct(
+        F.lit(0).cast("int").alias("time_from"),
+        F.col("time").alias("time_to"),
+        F.lit(1.0).alias("survival"),
+        F.lit(1.0).alias("lower"),
+        F.lit(1.0).alias("upper"),
+        F.lit(0).cast("long").alias("n_censor"),
+    )
+    opens = (F.row_number().over(w) == 1) & (F.col("time") > 0)
+    staged = curve.select(*by, "time", step.alias("_step"), opens.alias("_opens"))
+    rows = staged.select(
+        *by,
+        F.explode(
+            F.when(F.col("_opens"), F.array(origin, F.col("_step"))).otherwise(F.array(F.col("_step")))
+        ).alias("_p"),
     )
-    return with_repurchase_prob(origin.unionByName(steps))
+    return with_repurchase_prob(rows.select(*by, "_p.*"))
 
 
 def curve_grid(curve: DataFrame, step: int = 30, until: int = 720, by: Sequence[str] = ()) -> DataFrame:

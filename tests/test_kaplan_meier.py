@@ -12,7 +12,7 @@ import random
 
 import pytest
 
-from rebuy.operators.kaplan_meier import curve_grid, kaplan_meier, survival_at
+from rebuy.operators.kaplan_meier import curve_grid, curve_points, kaplan_meier, survival_at
 
 Z = 1.959963984540054
 
@@ -122,3 +122,19 @@ def test_curve_grid_steps_and_carries_last_value(durations):
             before = [t for t in brute if t <= day]
             assert got[(k, day)] == pytest.approx(brute[max(before)][3] if before else 1.0, abs=1e-12)
     assert len(got) == 3 * 9
+
+
+def test_curve_points_chain_from_day_zero(durations):
+    curve = kaplan_meier(durations, by=("k",))
+    points = curve_points(curve, by=("k",)).collect()
+    for k, rows in by_stratum().items():
+        brute = brute_curve(rows)
+        times = sorted(brute)
+        mine = sorted((r for r in points if r["k"] == k), key=lambda r: r["time_from"])
+        starts = ([0] if times[0] > 0 else []) + times
+        assert [r["time_from"] for r in mine] == starts
+        assert [r["time_to"] for r in mine] == starts[1:] + [None]
+        for r in mine:
+            expected = brute[r["time_from"]][3] if r["time_from"] in brute else 1.0
+            assert r["survival"] == pytest.approx(expected, abs=1e-12)
+            assert r["repurchase_prob"] == pytest.approx(1.0 - expected, abs=1e-12)
