@@ -94,8 +94,9 @@ def _read_at(curve: DataFrame, by: Sequence[str], points: Column, name: str, fie
     first = F.row_number().over(Window.partitionBy(*by).orderBy("time")) == 1
     own = F.array(F.struct(F.col("time").alias("t"), F.lit(0).alias("k")))
     marks = F.transform(points, lambda p: F.struct(p.cast("int").alias("t"), F.lit(1).alias("k")))
+    emitted = F.when(F.col("_first"), F.concat(own, marks)).otherwise(own)
     rows = curve.withColumn("_first", first).select(
-        *by, "time", "n_event", "n_censor", *fields, F.explode(F.when(F.col("_first"), F.concat(own, marks)).otherwise(own)).alias("_r")
+        *by, "time", "n_event", "n_censor", *fields, F.explode(emitted).alias("_r")
     )
     step = F.col("_r.k") == 0
     n_at = F.col("n_event") + F.col("n_censor")
@@ -105,7 +106,7 @@ def _read_at(curve: DataFrame, by: Sequence[str], points: Column, name: str, fie
         F.col("_r.k").alias("_kind"),
         F.when(step, n_at).alias("_n_at"),
         F.when(step, F.col("n_event")).alias("_n_event"),
-        F.when(step, F.struct(F.col("time").alias("time"), n_at.alias("n_at"), *[F.col(f) for f in fields])).alias("_row"),
+        F.when(step, F.struct(F.col("time").alias("time"), n_at.alias("n_at"), *map(F.col, fields))).alias("_row"),
     )
     ordered = Window.partitionBy(*by).orderBy("_point", "_kind")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -262,10 +262,11 @@ def selection_visits(wh: Warehouse, selections: Mapping[str, Selection], name: s
     if cohorts:
         # One row per (member, selection) of each cohort; joined on both, so a
         # member's rows of other selections find no partner.
-        members = reduce(
-            DataFrame.unionByName,
-            [selections[c].cohort.select("member_id", F.lit(c).alias(name), F.lit(True).alias("_in_cohort")) for c in cohorts],
-        ).distinct()
+        tagged_cohorts = [
+            selections[c].cohort.select("member_id", F.lit(c).alias(name), F.lit(True).alias("_in_cohort"))
+            for c in cohorts
+        ]
+        members = reduce(DataFrame.unionByName, tagged_cohorts).distinct()
         mapped = mapped.join(members, ["member_id", name], "left")
     keep = F.lit(False)
     for label, sel in selections.items():

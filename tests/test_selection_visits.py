@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from rebuy.operators.durations import repurchase_durations
 from rebuy.plans import repurchase
 from rebuy.plans.common import selection_visits
 from rebuy.sources.warehouse import Warehouse
@@ -39,13 +40,10 @@ def test_shared_scan_gives_each_selections_visits(wh):
 
 
 def test_durations_per_curve_match_each_curve_alone(wh):
-    from rebuy.operators.durations import repurchase_durations
-
     shared = selection_visits(wh, repurchase.curve_selections(wh), name="curve")
     together = repurchase_durations(shared, by=("curve",), per_stratum=True)
     for curve, select in ONE_AT_A_TIME.items():
         alone = sorted(tuple(r) for r in repurchase_durations(select(wh)).collect())
-        mine = sorted(
-            tuple(r) for r in together.filter(together.curve == curve).select("member_id", "duration", "purchase").collect()
-        )
+        rows = together.filter(together.curve == curve).select("member_id", "duration", "purchase")
+        mine = sorted(tuple(r) for r in rows.collect())
         assert mine == alone, curve
