@@ -218,9 +218,11 @@ def lob_curves(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def lob_horizons(wh: Warehouse) -> DataFrame:
-    durations = lob_durations(wh)
-    horizons = survival_at(kaplan_meier(durations, by=("lob_id",)), LOB_HORIZONS, by=("lob_id",))
-    members = durations.groupBy("lob_id").agg(F.count_distinct("member_id").alias("members"))
+    curve = kaplan_meier(lob_durations(wh), by=("lob_id",))
+    horizons = survival_at(curve, LOB_HORIZONS, by=("lob_id",))
+    # Durations hold one row per line and member, so a line's risk set at its
+    # first time is its member count: read from the curve, not the members.
+    members = curve.groupBy("lob_id").agg(F.max("n_risk").alias("members"))
     return horizons.join(members, "lob_id")
 
 
