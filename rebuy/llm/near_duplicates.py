@@ -1,11 +1,17 @@
 """Group documents whose word shingles have a high Jaccard similarity.
 
-The join is exact.  Similar sets have similar sizes, so sets are put into size
-bands in which the similarity bounds how many shingles two linked sets can
-differ in.  With the shingle domain cut into more partitions than half that
-bound, each of them into three parts, at least one partition differs in at most
-one part; the other two parts are then equal.  Every choice of two parts gives a
-signature, and linked sets share at least one.
+Similar sets have similar sizes, so sets are put into size bands in which the
+similarity bounds how many shingles two linked sets can differ in.  The shingle
+domain is cut into partitions, and the contents of chosen subsets of partitions
+are a set's signatures.  Linked sets share at least one:
+
+* Small sets take every subset that the bound asks for.  There are more
+  partitions, each of three parts, than half the shingles that can differ, so
+  some partition differs in one part at most and the other two are equal.
+* Larger sets would need hundreds of subsets of two or three shingles, which
+  unrelated texts with one passage in common share too.  They take subsets of
+  about eight shingles from several partitions of the domain, as many as it takes
+  for linked sets to miss each other less than once in ten million.
 
 Sets that share signatures form clusters, in which all pairs are compared:
 small clusters in one piece, large ones as pairs of bounded blocks, so that no
@@ -30,6 +36,11 @@ SIMILARITY_PERCENT = 80
 
 #: Parts of a domain partition; a signature covers all but one of them.
 PARTS = 3
+#: Sets up to this size take every subset of partitions.
+ALL_SUBSETS_TO = 64
+#: Subsets that larger sets take, and the fewest shingles that one must hold.
+SUBSETS = 200
+TELLING = 5
 #: Sets compared with each other in one piece.
 BLOCK_SETS = 2048
 #: Signatures a map task gathers before it sends them on.
@@ -48,9 +59,9 @@ class SizeBands:
         while starts[-1] < 1 << 31:
             starts.append(max(starts[-1] + 1, 100 * (starts[-1] - 1) // percent + 1))
         self.starts = np.array(starts, dtype=np.int64)
-        #: The most shingles that two linked sets can differ in, up to the end of each band.
-        largest = np.append(self.starts[1:], self.starts[-1] * 2) - 1
-        self.differing = 2 * largest * (100 - percent) // (100 + percent)
+        #: The largest set of each band, and the most shingles two linked sets up to it differ in.
+        self.largest = np.append(self.starts[1:], self.starts[-1] * 2) - 1
+        self.differing = 2 * self.largest * (100 - percent) // (100 + percent)
         #: A quarter more than needed, so that signatures of one shingle can be left out.
         self.partitions = -(-5 * (self.differing // 2 + 1) // 4)
 
@@ -65,37 +76,71 @@ def set_keys(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return mix(sums[begins[1:]] - sums[begins[:-1]] + sizes * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
-def signatures(shingles: np.ndarray, begins: np.ndarray, bands: SizeBands) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Signatures and the sets they belong to, for a set's own band and the next.
+def _contents(
+    shingles: np.ndarray, cell: np.ndarray, cells: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many shingles each cell holds, and two sums that stand for which."""
+    values = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
+    low, high = (values & np.uint64(0xFFFFFFFF)).astype(np.float64), (values >> np.uint64(32)).astype(np.float64)
+    return tuple(np.bincount(cell, weights, cells) for weights in (None, low, high))
+
+
+def _every_subset(
+    shingles: np.ndarray, sizes: np.ndarray, band: np.ndarray, bands: SizeBands
+) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of all but one part of each partition, and each one's set.
 
     A signature of fewer than two shingles says little, so it is left out of
     every set that has enough others: more partitions with telling signatures
     than linked sets can differ in by two parts.
     """
-    sizes = np.diff(begins)
-    filled = np.flatnonzero(sizes)
-    sizes = sizes[filled]
-    values = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
-    low, high = (values & np.uint64(0xFFFFFFFF)).astype(np.float64), (values >> np.uint64(32)).astype(np.float64)
-    place, part = shingles >> np.uint64(40), (shingles % np.uint64(PARTS)).astype(np.int64)
-    for band in (bands.of(sizes), bands.of(sizes) + 1):
-        partitions = bands.partitions[band]
-        base = np.concatenate(([0], np.cumsum(partitions)))
-        cell = (place * np.repeat(partitions, sizes).astype(np.uint64) >> np.uint64(24)).astype(np.int64)
-        numbers = np.arange(base[-1]) - np.repeat(base[:-1], partitions)
-        cell = (cell + np.repeat(base[:-1], sizes)) * PARTS + part
-        count, lows, highs = (
-            np.bincount(cell, weights, base[-1] * PARTS).reshape(-1, PARTS) for weights in (None, low, high)
-        )
-        count, lows, highs = (x.sum(axis=1, keepdims=True) - x for x in (count, lows, highs))
-        telling = count >= 2
-        enough = np.add.reduceat(telling.all(axis=1), base[:-1]) > bands.differing[band] // 2 if len(filled) else telling
-        own = np.repeat(np.arange(len(filled)), partitions)
-        kept = telling | ~enough[own][:, None]
-        salt = (numbers.astype(np.uint64) * np.uint64(1009) + np.repeat(band, partitions).astype(np.uint64)) * np.uint64(PARTS)
-        salt = salt[:, None] + np.arange(PARTS, dtype=np.uint64)
-        value = mix(mix(lows.astype(np.uint64) + mix(salt)) + highs.astype(np.uint64))
-        yield value[kept], np.broadcast_to(filled[own][:, None], kept.shape)[kept]
+    partitions = bands.partitions[band]
+    ends = np.cumsum(partitions)
+    base = ends - partitions
+    cell = ((shingles >> np.uint64(40)) * np.repeat(partitions, sizes).astype(np.uint64) >> np.uint64(24)).astype(np.int64)
+    cell = (cell + np.repeat(base, sizes)) * PARTS + (shingles % np.uint64(PARTS)).astype(np.int64)
+    sums = (x.reshape(-1, PARTS) for x in _contents(shingles, cell, int(ends[-1]) * PARTS))
+    count, low, high = (x.sum(axis=1, keepdims=True) - x for x in sums)
+    telling = count >= 2
+    enough = np.add.reduceat(telling.all(axis=1), base) > bands.differing[band] // 2
+    own = np.repeat(np.arange(len(sizes)), partitions)
+    kept = telling | ~enough[own][:, None]
+    salt = (np.arange(ends[-1]) - np.repeat(base, partitions)) * 1009 + np.repeat(band, partitions)
+    salt = mix((salt[:, None] * PARTS + np.arange(PARTS)).astype(np.uint64))
+    value = mix(mix(low.astype(np.uint64) + salt) + high.astype(np.uint64))
+    return value[kept], np.broadcast_to(own[:, None], kept.shape)[kept]
+
+
+def _some_subsets(
+    shingles: np.ndarray, sizes: np.ndarray, band: np.ndarray, bands: SizeBands
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Signatures of whole partitions from as many cuts of the domain as needed."""
+    partitions = bands.largest[band] // 10
+    for cut in range(int((-(-SUBSETS // partitions)).max(initial=0))):
+        taken = np.flatnonzero(cut * partitions < SUBSETS)
+        own = shingles[np.repeat(cut * partitions < SUBSETS, sizes)]
+        place = mix(own + np.uint64(cut)) >> np.uint64(40)
+        place = (place * np.repeat(partitions[taken], sizes[taken]).astype(np.uint64) >> np.uint64(24)).astype(np.int64)
+        used = place < SUBSETS
+        cell = np.repeat(np.arange(len(taken)) * SUBSETS, sizes[taken])[used] + place[used]
+        count, low, high = _contents(own[used], cell, len(taken) * SUBSETS)
+        kept = np.flatnonzero(count >= TELLING)
+        salt = mix((band[taken[kept // SUBSETS]] * 1009 + cut).astype(np.uint64))
+        yield mix(mix(low[kept].astype(np.uint64) + salt) + high[kept].astype(np.uint64)), taken[kept // SUBSETS]
+
+
+def signatures(shingles: np.ndarray, begins: np.ndarray, bands: SizeBands) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Signatures and the sets they belong to, for a set's own band and the next."""
+    every = np.diff(begins)
+    for step in (0, 1):
+        band = bands.of(every) + step
+        small = (every > 0) & (bands.largest[band] <= ALL_SUBSETS_TO)
+        if small.any():
+            value, own = _every_subset(shingles[np.repeat(small, every)], every[small], band[small], bands)
+            yield value, np.flatnonzero(small)[own]
+        large = bands.largest[band] > ALL_SUBSETS_TO
+        for value, own in _some_subsets(shingles[np.repeat(large, every)], every[large], band[large], bands):
+            yield value, np.flatnonzero(large)[own]
 
 
 def _document_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
