@@ -40,7 +40,12 @@ STATEMENTS = (
 
 def words_of(text: Column) -> Column:
     """The lower-cased words of a text, in order; none for null."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), lambda word: word != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+
+
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that later expressions use many times; the optimizer would repeat their work."""
+    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
 def document_frequencies(worded: DataFrame, vocabulary: list[str]) -> dict[str, int]:
@@ -91,7 +96,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     from 0), ``base_labels``, ``labels`` (with those of licence statements) and
     ``score``, the largest share of a statement's or phrase's words found in place.
     """
-    worded = docs.select(F.col("doc_id").cast("long"), words_of(F.col("text")).alias("words"))
+    worded = computed_once(docs.select(F.col("doc_id").cast("long"), "text"), {"words": words_of(F.col("text"))}).drop("text")
     known = [(label, phrase, phrase) for phrase, label in PHRASES.items()]
     vocabulary = sorted({word for _, phrase, _ in (*known, *STATEMENTS) for word in phrase.split()})
     frequencies = document_frequencies(worded, vocabulary)
@@ -99,8 +104,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     places = F.transform("words", lambda word, i: F.when(word.isin(*anchors), F.struct(word.alias("word"), i.alias("place"))))
     has_anchor = F.arrays_overlap("words", F.array(*map(F.lit, anchors)))
     hits = F.when(has_anchor, F.filter(places, lambda hit: hit.isNotNull()))
-    found = worded.withColumn("hits", F.coalesce(hits, F.array().cast("array<struct<word:string,place:int>>")))
-    found = found.withColumns({f"at{i}": _starts(p, m, frequencies) for i, (_, p, m) in enumerate((*known, *STATEMENTS))})
+    found = computed_once(worded, {"hits": F.coalesce(hits, F.array().cast("array<struct<word:string,place:int>>"))})
+    found = computed_once(found, {f"at{i}": _starts(p, m, frequencies) for i, (_, p, m) in enumerate((*known, *STATEMENTS))})
     base = F.concat(*(F.col(f"at{i}") for i in range(len(known))))
 
     def labels(entries: range) -> Column:
