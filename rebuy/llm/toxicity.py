@@ -51,9 +51,11 @@ class Lexicon:
                 for letter in term:
                     node = node.setdefault(letter, {})
                 node[end] = len(term)
-        # One edit leaves a half of the term as it is: a word without any such half is no match.
-        long = [t for t in self.words if len(t) >= MISSPELLED_FROM]
-        self._halves = {t[: len(t) // 2] for t in long}, {t[len(t) // 2 :] for t in long}
+        # One edit leaves a half of the term as it is: a word needs such a half and a fitting length.
+        self._halves: tuple[dict[str, set[int]], dict[str, set[int]]] = {}, {}
+        for term in (t for t in self.words if len(t) >= MISSPELLED_FROM):
+            for halves, half in zip(self._halves, (term[: len(term) // 2], term[len(term) // 2 :]), strict=True):
+                halves.setdefault(half, set()).update(range(len(term) - 1, len(term) + 2))
         self._lengths = [sorted({len(h) for h in halves}) for halves in self._halves]
 
     def distance(self, word: str) -> int | None:
@@ -69,9 +71,10 @@ class Lexicon:
             if "=" in node or "*" in node:
                 return 0
         begins, ends = self._halves
-        if not any(word[:n] in begins for n in self._lengths[0]) and not any(word[-n:] in ends for n in self._lengths[1]):
-            return None
-        return 1 if self._within_one_edit(word) else None
+        size = len(word)
+        near = any(size in begins.get(word[:n], ()) for n in self._lengths[0])
+        near = near or any(size in ends.get(word[-n:], ()) for n in self._lengths[1])
+        return 1 if near and self._within_one_edit(word) else None
 
     def _within_one_edit(self, word: str) -> bool:
         """Walk the trie and the automaton's states (rows of edit distances) together."""
@@ -167,7 +170,7 @@ class ToxicityModel:
 def learn_toxicity(labelled: DataFrame, most: int = LABELLED_DOCUMENTS) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``most`` rows, chosen by a hash of ``doc_id``."""
     ids = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = labelled.filter("toxic in (0, 1)").join(ids, "doc_id").select("text", F.col("toxic").cast("long"))
+    sample = labelled.filter("toxic in (0, 1)").join(F.broadcast(ids), "doc_id").select("text", F.col("toxic").cast("long"))
     lexicon = learn_lexicon(sample)
     found = sample.mapInPandas(
         lambda x: _features(x, lexicon), "toxic long, exact double, misspelled double, quoted double"
