@@ -1,12 +1,15 @@
-"""Connected components of an edge table, by rounds of star contraction."""
+"""Connected components of an edge table, by rounds of local contraction and jumps."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.llm.corpus import stored
+from rebuy.llm.corpus import shuffle_partitions, stored
 
 
 def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -25,30 +28,44 @@ def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
             root = up
 
 
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hang all nodes that a task's edges connect under the smallest of them."""
+    held = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
+    if held:
+        node, up = (np.concatenate(x) for x in zip(*held, strict=True))
+        nodes, roots = local_roots(node, up)
+        below = nodes != roots
+        # A node with several targets has connected them only here: others must hear of it.
+        order = np.lexsort((up, node))
+        several = node[order][1:][(np.diff(node[order]) == 0) & (np.diff(up[order]) != 0)]
+        nodes, roots = nodes[below], roots[below]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(nodes), pa.array(roots), pa.array(np.isin(nodes, several))], ["node", "up", "open"]
+        )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (columns ``a`` and ``b``, longs) to its component.
 
-    Returns ``node`` and ``component``, the smallest node reachable from it.
-    Each round hangs a node's larger neighbours, then its smaller ones, under
-    the smallest node among them, until only stars are left.  Minima are
-    pre-aggregated, so a node with very many edges is not gathered in one
-    place.  An empty edge table gives an empty result.
+    Returns ``node`` and ``component``, the smallest node reachable from it.  Edges point
+    from larger to smaller nodes.  Each round gathers a node's own edges and contracts
+    them, then lets every node jump to its target's target, until all point at a root.
+    Edges are dealt out by their larger node, so a root with very many nodes below it is
+    not gathered in one place.  An empty edge table gives an empty result.
     """
-    edges = edges.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    edges = stored(edges, "component-edges")
-    before = None
+    tasks = shuffle_partitions(edges.sparkSession)
+    edges = edges.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("up"))
     while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-            )
-        before = state
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
-        larger = edges.select(F.col("v").alias("u"), F.col("u").alias("v")).join(least, "u")
-        larger = stored(larger.select(F.col("v").alias("u"), F.col("least").alias("v")).distinct(), "component-edges")
-        least = larger.groupBy("u").agg(F.min("v").alias("least"))
-        smaller = larger.join(least, "u").filter("v != least").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        smaller = smaller.unionByName(least.select("u", F.col("least").alias("v")))
-        edges = stored(smaller.distinct(), "component-edges")
+        stars = edges.repartition(tasks, "node").mapInArrow(_contracted, "node long, up long, open boolean")
+        stars = stored(stars, "component-edges")
+        above = stars.groupBy(F.col("node").alias("up")).agg(F.min("up").alias("top"))
+        jumped = stars.join(above, "up", "left")
+        # The edge to the old target stays as the target's own edge.
+        edges = stored(
+            jumped.select("node", F.coalesce("top", "up").alias("up"), (F.col("open") | F.col("top").isNotNull()).alias("open")),
+            "component-edges",
+        )
+        if not edges.filter("open").limit(1).count():
+            below = edges.select("node", F.col("up").alias("component"))
+            return below.unionByName(below.select(F.col("component").alias("node"), "component").distinct())
+        edges = edges.select("node", "up")

@@ -335,7 +335,8 @@ def near_duplicates(
         .groupBy("cluster").agg(F.sum("n").alias("size"), F.collect_list(F.struct("band", "n")).alias("bands"))
     )
     compared = (
-        clusters.drop("n_shingles").join(sizes, "cluster").join(docs, "doc_id")
+        # Clustered documents grow with the corpus, so their ids are never broadcast.
+        clusters.drop("n_shingles").join(sizes, "cluster").hint("merge").join(docs, "doc_id")
         .select("doc_id", "set_key", "copies", "cluster", "size", "bands", "text")
         .mapInArrow(
             lambda x: _comparisons(x, words, percent, 4 * tasks, block_sets),
