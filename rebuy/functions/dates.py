@@ -16,13 +16,13 @@ def _col(c: Column | str) -> Column:
 def parse_ymd(text: Column | str) -> Column:
     """Year-month-day text to DATE with common separators; junk gives NULL."""
     col = F.trim(_col(text).cast("string"))
-    return F.coalesce(*[F.try_to_date(col, F.lit(fmt)) for fmt in YMD_FORMATS])
+    return F.coalesce(*[F.try_to_date(col, fmt) for fmt in YMD_FORMATS])
 
 
 def parse_mdy(text: Column | str) -> Column:
     """Month-day-year text such as ``'7-31-2022'`` to DATE; junk gives NULL."""
     col = F.trim(_col(text).cast("string"))
-    return F.coalesce(F.try_to_date(col, F.lit("M-d-yyyy")), F.try_to_date(col, F.lit("M/d/yyyy")))
+    return F.coalesce(F.try_to_date(col, "M-d-yyyy"), F.try_to_date(col, "M/d/yyyy"))
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

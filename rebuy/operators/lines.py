@@ -65,11 +65,6 @@ class MemberSpec:
     non_employee: bool = False
 
 
-def date_id_of(day: date) -> int:
-    """The warehouse's ``yyyymmdd`` day key."""
-    return day.year * 10000 + day.month * 100 + day.day
-
-
 def line_conditions(spec: LineSpec, date_ids: tuple[int, int] | None = None) -> list[Column]:
     """The line predicates of ``spec`` as separate conditions (categories excluded)."""
     cond: list[Column] = [F.col("record_type").isin(*spec.record_types)]
@@ -131,22 +126,14 @@ def calendar(dates: DataFrame, spec: CalendarSpec) -> DataFrame:
 def date_id_bounds(spec: CalendarSpec, days: DataFrame | None = None) -> tuple[int, int] | None:
     """Bounds on ``date_id`` implied by a calendar filter, for scan pruning.
 
-    Plain date ranges translate directly.  Fiscal or promo filters are read
-    from the (day-sized) calendar with one small aggregate.  The bounds only
-    narrow the scan; the calendar join still decides which days count.
+    They are read from the (day-sized) calendar ``days`` with one small aggregate, so
+    any day key works.  The bounds only narrow the scan; the calendar join still decides
+    which days count.
     """
-    lo, hi = spec.start, spec.end
-    needs_table = any(
-        v is not None for v in (spec.min_finyear, spec.promo_years, spec.promo_weeks, spec.min_promoyear)
-    )
-    if needs_table and days is not None:
-        row = days.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
-        if row is None or row["lo"] is None:
-            return (0, -1)
-        return (int(row["lo"]), int(row["hi"]))
-    if lo is None and hi is None:
+    if days is None or not day_conditions(spec):
         return None
-    return (date_id_of(lo) if lo else 0, date_id_of(hi) if hi else 99999999)
+    row = days.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
+    return (int(row["lo"]), int(row["hi"])) if row["lo"] is not None else (0, -1)
 
 
 def member_numbers(hist: DataFrame, spec: MemberSpec | None = None) -> DataFrame:

@@ -48,8 +48,10 @@ def hot_keys(lines: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
     return [r[key] for r in heavy.select(key).collect()]
 
 
-def _default_salts(lines: DataFrame) -> int:
-    return max(2, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+def _default_salts(lines: DataFrame, hot: Sequence) -> int:
+    # All copies together stay near the number of shuffle partitions.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(2, partitions // len(hot))
 
 
 def balanced_join(
@@ -70,7 +72,7 @@ def balanced_join(
     hot = list(hot_keys(lines, key) if hot is None else hot)
     if not hot:
         return lines.join(table, key, how)
-    n = salts or _default_salts(lines)
+    n = salts or _default_salts(lines, hot)
     is_hot = F.col(key).isin(*hot)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(n))
     salted_lines = lines.withColumn(SALT, F.when(is_hot, spread).otherwise(F.lit(0)).cast("long"))

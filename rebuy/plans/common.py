@@ -172,7 +172,7 @@ def online_food_cohort(wh: Warehouse, start: datetime = COHORT_START, end: datet
     timestamp with a midnight bound means only midnight of the end day counts.
     """
     firsts = first_online_food_purchase(wh)
-    return firsts.filter(F.col("first_purchase").between(F.lit(start), F.lit(end)))
+    return firsts.filter(F.col("first_purchase").between(*(F.lit(str(t)).cast("timestamp_ntz") for t in (start, end))))
 
 
 def in_cohort(df: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -14,24 +13,26 @@ from rebuy.session import shared_folder
 from rebuy.sources.schemas import TABLE_SCHEMAS
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(location) and store.getFileStatus(location).isDirectory()
+
+
 def stream_table(
-    spark: SparkSession,
-    warehouse_dir: str,
-    name: str,
-    files_per_trigger: int | None = None,
-    table_is_folder: bool = False,
+    spark: SparkSession, warehouse_dir: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read warehouse table ``name`` as a stream of new files, with its declared schema.
 
-    A table stored as one file ``<root>/<name>.parquet`` is read by streaming
-    the root folder filtered to that file name; a table stored as a folder of
-    part files is streamed as that folder.
+    A table stored as a folder of part files is streamed as that folder.  One stored as
+    a single file is read by streaming the root folder filtered to that file name.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     root = warehouse_dir.rstrip("/")
-    if table_is_folder:
+    if is_folder(spark, f"{root}/{name}.parquet"):
         return reader.parquet(f"{root}/{name}.parquet")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
@@ -42,17 +43,19 @@ def state_folder(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_folder(spark)}/rebuy-state/{job}/{tag}"
 
 
-def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing each micro-batch to ``folder/batch_id=<id>``.
+def reduce_new_files(lines: DataFrame, reduce: Callable[[DataFrame], DataFrame], folder: str) -> None:
+    """Reduce each micro-batch of new lines and write it to ``folder/updates/batch_id=<id>``.
 
-    Overwriting by batch id makes a replayed micro-batch (after a failure
-    between the write and the checkpoint commit) replace its own output.
+    The reduced batches add up to the whole when read together, so no state is kept and
+    lines count however late they come.  Overwriting by batch id makes a micro-batch that
+    is replayed after a failure replace its own output.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        reduce(batch).write.mode("overwrite").parquet(f"{folder}/updates/batch_id={batch_id}")
 
-    return write
+    query = lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
+    query.trigger(availableNow=True).start().awaitTermination()
 
 
 def read_updates(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -64,16 +67,3 @@ def read_updates(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     except AnalysisException:
         empty = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
         return spark.createDataFrame([], empty)
-
-
-def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For each key the values from its most recent micro-batch (update-mode output)."""
-    last = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
-    return updates.groupBy(*keys).agg(last.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def run_available(query_builder, checkpoint: str):
-    """Start a query over everything available now, wait for it, and return it."""
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query

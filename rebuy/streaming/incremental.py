@@ -1,35 +1,22 @@
-"""Keep member daily sales current as receipt lines arrive in batches.
+"""Keep member daily sales current as receipt lines arrive.
 
-The target table is partitioned by trading day.  Each batch of lines (a range
-of ``date_id``) is summed per key ``(lob_id, member_id, lv, trs_date)`` and
-merged into the day partitions it touches:
-
-* a key already in the table gets the batch's sales and line count added;
-* a new key is inserted;
-* every row records the batches applied to it (``applied_batches``), so a
-  merge that is re-run (after a stop, or a retried batch) skips keys that
-  already hold that batch, and lines arriving late for an earlier day simply
-  add to that day's keys.
-
-The merged partitions are staged first and then swapped in with a dynamic
-partition overwrite, so only the touched days are rewritten.  After a batch
-is merged its id is recorded in the batch log; a restart skips logged batches
-and, thanks to the per-row record, redoes a half-finished one without double
-counting.
+The target table is partitioned by month.  Every run compares a fingerprint of each month's
+lines (their number and a hash over them) with the one recorded when the month was last
+written.  Months that are new or have other lines than before are computed again and
+replace their partitions; nothing is ever added to old sums.  Fingerprints are recorded
+after the write, so a run that stops in between only does its last months again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from rebuy.operators.lines import CalendarSpec, LineSpec, MemberSpec
+from rebuy.operators.lines import LineSpec, MemberSpec, filter_lines
 from rebuy.plans.common import daily_sales
+from rebuy.session import output_path, write_table
 from rebuy.sources.warehouse import Warehouse
 from rebuy.streaming.common import state_folder
 
@@ -41,26 +28,17 @@ TARGET_SCHEMA = T.StructType(
         T.StructField("lv", T.StringType()),
         T.StructField("sales", T.DecimalType(28, 2)),
         T.StructField("lines", T.LongType()),
-        T.StructField("applied_batches", T.ArrayType(T.StringType())),
         T.StructField("trs_date", T.DateType()),
+        T.StructField("month", T.IntegerType()),
     ]
 )
-LOG_SCHEMA = "batch string, first_date_id bigint, last_date_id bigint"
-
+LOG_SCHEMA = "month int, n long, digest long, run long"
+#: Tasks, and so files, that one month's rows are spread over.
+FILES_PER_MONTH = 32
 
-def month_batches(dates: DataFrame, months: int = 3) -> list[tuple[str, date, date]]:
-    """Consecutive calendar batches of ``months`` months: ``(batch id, first day, last day)``.
 
-    Reads one row per batch from the calendar (a handful of rows).
-    """
-    index = (F.year("date") * 12 + F.month("date") - 1) / months
-    rows = (
-        dates.groupBy(F.floor(index).alias("b"))
-        .agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-        .orderBy("b")
-        .collect()
-    )
-    return [(f"{r['lo']:%Y%m%d}-{r['hi']:%Y%m%d}", r["lo"], r["hi"]) for r in rows]
+def _month(day: str) -> Column:
+    return (F.year(day) * 100 + F.month(day)).alias("month")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -70,81 +48,45 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def merge_batch(
-    spark: SparkSession, target: str, batch_id: str, rows: DataFrame, first_day: date, last_day: date
-) -> None:
-    """Merge one batch's key sums into the day-partitioned ``target`` table.
-
-    The batch holds trading days ``first_day`` to ``last_day`` only, so the
-    current table is read through a static partition filter on that range and
-    untouched days are neither read nor rewritten.
-    """
-    incoming = rows.select(*KEYS, "sales", "lines").alias("b")
-    current = (
-        _read_or_empty(spark, target, TARGET_SCHEMA)
-        .where(F.col("trs_date").between(F.lit(first_day), F.lit(last_day)))
-        .alias("t")
-    )
-    cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"b.{k}")) for k in KEYS]
-    joined = current.join(incoming, cond, "full_outer")
-    have = F.col("t.trs_date").isNotNull()
-    done = have & F.coalesce(F.array_contains("t.applied_batches", batch_id), F.lit(False))
-    add = F.col("b.trs_date").isNotNull() & ~done
-
-    def plus(col: str):
-        mine, theirs = F.col(f"t.{col}"), F.col(f"b.{col}")
-        return F.when(~add, mine).when(~have, theirs).otherwise(
-            F.when(mine.isNull(), theirs).when(theirs.isNull(), mine).otherwise(mine + theirs)
-        )
-
-    applied = F.when(~add, F.col("t.applied_batches")).otherwise(
-        F.concat(F.coalesce(F.col("t.applied_batches"), F.array().cast("array<string>")), F.array(F.lit(batch_id)))
-    )
-    merged = joined.select(
-        *[F.coalesce(F.col(f"t.{k}"), F.col(f"b.{k}")).alias(k) for k in KEYS if k != "trs_date"],
-        plus("sales").cast("decimal(28,2)").alias("sales"),
-        plus("lines").cast("long").alias("lines"),
-        applied.alias("applied_batches"),
-        F.coalesce(F.col("t.trs_date"), F.col("b.trs_date")).alias("trs_date"),
-    )
-    staging = f"{target}_staging/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.schema(TARGET_SCHEMA)
-        .parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trs_date")
-        .parquet(target)
-    )
+def month_fingerprints(wh: Warehouse) -> DataFrame:
+    """Number and hash of each calendar month's sale lines."""
+    lines = filter_lines(wh.fact_transline, LineSpec())
+    digest = F.bit_xor(F.xxhash64("date_id", "lob_id", "member_id", "transline_amount"))
+    sums = lines.groupBy("date_id").agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
+    dated = sums.join(F.broadcast(wh.dim_date.select("date_id", "date")), "date_id")
+    return dated.groupBy(_month("date")).agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"))
 
 
 def incremental_daily_sales(
-    spark: SparkSession,
-    warehouse_dir: str,
-    folder: str,
-    batches: Sequence[tuple[str, date, date]] | None = None,
-    members: MemberSpec = MemberSpec(require_profile=True),
+    spark: SparkSession, warehouse_dir: str, folder: str, members: MemberSpec = MemberSpec(require_profile=True)
 ) -> DataFrame:
-    """Merge every not-yet-logged batch into ``folder/target`` and return the table."""
+    """Replace the months of ``folder/target`` whose lines have changed and return the table."""
     wh = Warehouse(spark, warehouse_dir)
-    target, log = f"{folder}/target", f"{folder}/batch_log"
-    done = {r["batch"] for r in _read_or_empty(spark, log, LOG_SCHEMA).select("batch").collect()}
-    for batch_id, lo, hi in batches if batches is not None else month_batches(wh.dim_date):
-        if batch_id in done:
-            continue
-        rows = daily_sales(wh, LineSpec(), CalendarSpec(start=lo, end=hi), members)
-        merge_batch(spark, target, batch_id, rows, lo, hi)
-        record = spark.createDataFrame(
-            [(batch_id, lo.year * 10000 + lo.month * 100 + lo.day, hi.year * 10000 + hi.month * 100 + hi.day)],
-            LOG_SCHEMA,
+    target, log = f"{folder}/target", f"{folder}/month_log"
+    logged = _read_or_empty(spark, log, LOG_SCHEMA)
+    run = (logged.agg(F.max("run")).first()[0] or 0) + 1
+    latest = logged.groupBy("month").agg(F.max_by(F.struct("n", "digest"), "run").alias("was"))
+    now = month_fingerprints(wh).join(latest, "month", "left")
+    changed = now.filter(~F.struct("n", "digest").eqNullSafe(F.col("was"))).select("month", "n", "digest")
+    changed = write_table(changed, output_path(spark, "changed-months"))
+    if changed.limit(1).count():
+        # The calendar bounds the number of months, so they can be broadcast.
+        rows = daily_sales(wh, LineSpec(), members=members).withColumn("month", _month("trs_date"))
+        rows = rows.join(F.broadcast(changed.select("month")), "month")
+        spread = F.pmod(F.xxhash64("member_id"), F.lit(FILES_PER_MONTH))
+        (
+            rows.select(*KEYS[:-1], "sales", "lines", "trs_date", "month")
+            .repartition("month", spread)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(target)
         )
-        record.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-    table = _read_or_empty(spark, target, TARGET_SCHEMA)
-    return table.select(*KEYS, "sales", "lines")
+        changed.withColumn("run", F.lit(run).cast("long")).write.mode("append").parquet(log)
+    return _read_or_empty(spark, target, TARGET_SCHEMA).select(*KEYS, "sales", "lines")
 
 
 def incremental_daily_sales_merge(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Member daily sales kept current by merging quarterly batches of lines; resumes where it stopped."""
+    """Member daily sales kept current by replacing the months that have new or changed lines."""
     folder = state_folder(spark, "incremental_daily_sales_merge", warehouse_dir)
     return incremental_daily_sales(spark, warehouse_dir, folder)

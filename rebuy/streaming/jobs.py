@@ -1,57 +1,43 @@
 """Streaming jobs over receipt lines.
 
-* first online food purchase per member (streaming ``min``);
-* daily sales per line of business and store, accepting lines posted up to
-  three days late (event-time watermark on the posting day);
-* food repurchase durations, keeping each member's two earliest distinct
-  visit days in the state store (``applyInPandasWithState``); the censoring
-  span is read from the kept days when the table is read.
+Each micro-batch is reduced by itself: to a member's first online food purchase, to the
+sales of a line of business and store per day, or to a member's two earliest visit days.
+Reading the result combines the batches in the same way, so late lines and restarts give
+what one pass over all lines would give.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from datetime import date, timedelta
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rebuy.functions.dates import days_between
-from rebuy.functions.survival import censor_duration, purchase_flag
+from rebuy.operators.durations import first_visits, repurchase_durations
 from rebuy.operators.lines import FOOD, LineSpec, MemberSpec, calendar, filter_lines, member_numbers, member_profiles
 from rebuy.plans.common import FOOD_DAYS, FOOD_LINES, FOOD_MEMBERS
 from rebuy.sources.warehouse import Warehouse
-from rebuy.streaming.common import batch_writer, latest_per_key, read_updates, run_available, state_folder, stream_table
-
-# Ship the state function to Python workers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LATENESS = "3 days"  # lines posted up to three days late are still counted
+from rebuy.streaming.common import read_updates, reduce_new_files, state_folder, stream_table
 
 
 def streaming_first_purchase(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Each non-employee's first online food purchase time, maintained from streamed lines."""
     wh = Warehouse(spark, warehouse_dir)
-    lines = filter_lines(stream_table(spark, warehouse_dir, "fact_transline"), LineSpec(lob_ids=(FOOD,), online=True))
+    days = wh.dim_date.select("date_id")
     numbers = member_numbers(wh.dim_member_hist)
     profiles = member_profiles(wh.mx_members, MemberSpec(exclude=(), non_employee=True))
-    mapped = (
-        lines.join(F.broadcast(wh.dim_date.select("date_id")), "date_id")
-        .join(numbers, "member_id")
-        .join(profiles, F.col("membership_number") == F.col("memberid"))
-    )
-    firsts = mapped.groupBy(F.col("membership_number").alias("member_id")).agg(
-        F.min("transline_datetime").alias("first_purchase")
-    )
+
+    def firsts(lines: DataFrame) -> DataFrame:
+        # One row per surrogate key and day goes into the joins, however many lines it has.
+        times = lines.groupBy("member_id", "date_id").agg(F.min("transline_datetime").alias("first_purchase"))
+        mapped = times.join(F.broadcast(days), "date_id").join(numbers, "member_id")
+        mapped = mapped.join(profiles, F.col("membership_number") == F.col("memberid"))
+        return mapped.groupBy(F.col("membership_number").alias("member_id")).agg(
+            F.min("first_purchase").alias("first_purchase")
+        )
+
+    lines = filter_lines(stream_table(spark, warehouse_dir, "fact_transline"), LineSpec(lob_ids=(FOOD,), online=True))
     folder = state_folder(spark, "streaming_first_purchase", warehouse_dir)
-    run_available(
-        firsts.writeStream.outputMode("update").foreachBatch(batch_writer(folder + "/updates")), folder + "/checkpoint"
-    )
+    reduce_new_files(lines, firsts, folder)
     schema = T.StructType(
         [T.StructField("member_id", T.LongType()), T.StructField("first_purchase", T.TimestampNTZType())]
     )
@@ -60,25 +46,18 @@ def streaming_first_purchase(spark: SparkSession, warehouse_dir: str) -> DataFra
 
 
 def streaming_daily_lob_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Daily sales and line counts per line of business and store from streamed sale lines.
+    """Daily sales and line counts per line of business and store from streamed sale lines."""
+    days = Warehouse(spark, warehouse_dir).dim_date.select("date_id", "date")
+    keys = ["lob_id", "store_id", "date"]
+
+    def sums(lines: DataFrame) -> DataFrame:
+        return lines.join(F.broadcast(days), "date_id").groupBy(*keys).agg(
+            F.sum("transline_amount").alias("sales"), F.count(F.lit(1)).alias("lines")
+        )
 
-    The posting day is the event time; state for a day is kept until the
-    watermark passes it by three days, so late-posted lines still count.
-    """
-    wh = Warehouse(spark, warehouse_dir)
     lines = filter_lines(stream_table(spark, warehouse_dir, "fact_transline"), LineSpec())
-    days = wh.dim_date.select("date_id", "date")
-    dated = lines.join(F.broadcast(days), "date_id").withColumn("_day", F.col("date").cast("timestamp"))
-    sums = (
-        dated.withWatermark("_day", LATENESS)
-        .groupBy("lob_id", "store_id", "_day")
-        .agg(F.sum("transline_amount").alias("sales"), F.count(F.lit(1)).alias("lines"))
-        .select("lob_id", "store_id", F.col("_day").cast("date").alias("date"), "sales", "lines")
-    )
     folder = state_folder(spark, "streaming_daily_lob_sales", warehouse_dir)
-    run_available(
-        sums.writeStream.outputMode("update").foreachBatch(batch_writer(folder + "/updates")), folder + "/checkpoint"
-    )
+    reduce_new_files(lines, sums, folder)
     schema = T.StructType(
         [
             T.StructField("lob_id", T.IntegerType()),
@@ -89,73 +68,29 @@ def streaming_daily_lob_sales(spark: SparkSession, warehouse_dir: str) -> DataFr
         ]
     )
     updates = read_updates(spark, folder + "/updates", schema)
-    return latest_per_key(updates, ["lob_id", "store_id", "date"], ["sales", "lines"])
-
-
-_EPOCH = date(1970, 1, 1)
-VISIT_STATE = "d1 int, d2 int"
-VISIT_OUTPUT = "member_id long, d1 date, d2 date"
-
-
-def _as_date(offset: int | None) -> date | None:
-    return None if offset is None else _EPOCH + timedelta(days=int(offset))
-
-
-def _two_earliest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the member's two earliest distinct visit days (as days since 1970)."""
-    kept = set(d for d in (state.get if state.exists else ()) if d is not None)
-    for chunk in chunks:
-        days = pd.to_datetime(chunk["trs_date"]).dt.normalize()
-        offsets = ((days - pd.Timestamp(_EPOCH)).dt.days).dropna().astype("int64").unique().tolist()
-        kept = set(sorted(kept.union(offsets))[:2])
-    ordered = sorted(kept)
-    d1 = ordered[0] if ordered else None
-    d2 = ordered[1] if len(ordered) > 1 else None
-    state.update((d1, d2))
-    yield pd.DataFrame({"member_id": [key[0]], "d1": [_as_date(d1)], "d2": [_as_date(d2)]})
+    return updates.groupBy(*keys).agg(
+        F.sum("sales").cast("decimal(28,2)").alias("sales"), F.sum("lines").alias("lines")
+    )
 
 
 def streaming_repurchase_durations(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Food repurchase durations maintained from streamed lines.
 
-    The state per member is at most two days, so state size follows the
-    member count, not the line count.  Reading the table applies the global
-    censoring span over all members' kept days.
+    Each batch keeps at most two days per member.  Reading the table finds the two
+    earliest over all batches and applies the global censoring span.
     """
     wh = Warehouse(spark, warehouse_dir)
-    lines = filter_lines(stream_table(spark, warehouse_dir, "fact_transline"), FOOD_LINES)
     days = calendar(wh.dim_date, FOOD_DAYS).select("date_id", F.col("date").alias("trs_date"))
     numbers = member_numbers(wh.dim_member_hist, FOOD_MEMBERS)
-    visits = (
-        lines.join(F.broadcast(days), "date_id")
-        .join(numbers, "member_id")
-        .select(F.col("membership_number").alias("member_id"), "trs_date")
-    )
-    kept = visits.groupBy("member_id").applyInPandasWithState(
-        _two_earliest, VISIT_OUTPUT, VISIT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+
+    def earliest(lines: DataFrame) -> DataFrame:
+        visits = lines.select("member_id", "date_id").distinct().join(F.broadcast(days), "date_id")
+        visits = visits.join(numbers, "member_id").select(F.col("membership_number").alias("member_id"), "trs_date")
+        return first_visits(visits.distinct()).select("member_id", "trs_date")
+
+    lines = filter_lines(stream_table(spark, warehouse_dir, "fact_transline"), FOOD_LINES)
     folder = state_folder(spark, "streaming_repurchase_durations", warehouse_dir)
-    run_available(
-        kept.writeStream.outputMode("update").foreachBatch(batch_writer(folder + "/updates")), folder + "/checkpoint"
-    )
-    schema = T.StructType(
-        [
-            T.StructField("member_id", T.LongType()),
-            T.StructField("d1", T.DateType()),
-            T.StructField("d2", T.DateType()),
-        ]
-    )
-    members = latest_per_key(read_updates(spark, folder + "/updates", schema), ["member_id"], ["d1", "d2"])
-    return durations_from_first_two(members)
-
-
-def durations_from_first_two(members: DataFrame) -> DataFrame:
-    """``(member_id, duration, purchase)`` from each member's first (``d1``) and second (``d2``) day."""
-    last = F.coalesce("d2", "d1")
-    span = members.agg(days_between(F.min("d1"), F.max(last)).alias("_span"))
-    gap = days_between(F.col("d1"), last)
-    return members.crossJoin(F.broadcast(span)).select(
-        "member_id",
-        censor_duration(gap, F.col("_span")).alias("duration"),
-        purchase_flag(gap).alias("purchase"),
-    )
+    reduce_new_files(lines, earliest, folder)
+    schema = T.StructType([T.StructField("member_id", T.LongType()), T.StructField("trs_date", T.DateType())])
+    updates = read_updates(spark, folder + "/updates", schema)
+    return repurchase_durations(updates.select("member_id", "trs_date").distinct())

@@ -1,51 +1,49 @@
-"""The incremental merge equals the batch table, survives re-runs, and streams resume."""
+"""Incremental and streamed results equal the batch jobs after late lines and restarts."""
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
 import pytest
 
 from rebuy.plans import repurchase, sales
-from rebuy.plans.common import daily_sales
-from rebuy.operators.lines import CalendarSpec, LineSpec, MemberSpec
-from rebuy.sources.warehouse import Warehouse
+from rebuy.streaming import incremental
 from rebuy.streaming import jobs as streams
-from rebuy.streaming.incremental import incremental_daily_sales, merge_batch, month_batches
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return f"{data_root}/sf0.001"
-
-
-def test_merge_is_idempotent_and_resumable(spark, folder):
-    wh = Warehouse(spark, folder)
-    state = tempfile.mkdtemp(prefix="rebuy-merge-", dir="/tmp")
-    batches = month_batches(wh.dim_date, months=6)
-    # A first run that stops after two batches.
-    incremental_daily_sales(spark, folder, state, batches=batches[:2])
-    # The second batch is merged again, as after a stop between merge and log.
-    batch_id, lo, hi = batches[1]
-    rows = daily_sales(wh, LineSpec(), CalendarSpec(start=lo, end=hi), MemberSpec(require_profile=True))
-    merge_batch(spark, f"{state}/target", batch_id, rows, lo, hi)
-    # The restart merges the rest, skipping logged batches.
-    table = incremental_daily_sales(spark, folder, state, batches=batches)
-    assert _rows(table) == _rows(sales.member_daily_sales(spark, folder))
-    # Nothing changes on a further run.
-    assert _rows(incremental_daily_sales(spark, folder, state, batches=batches)) == _rows(table)
-
-
-def test_streaming_durations_resume_from_checkpoint(spark, folder):
-    first = _rows(streams.streaming_repurchase_durations(spark, folder))
-    again = _rows(streams.streaming_repurchase_durations(spark, folder))
-    assert first == again == _rows(repurchase.repurchase_durations(spark, folder))
-
-
-def test_streaming_first_purchase_resumes(spark, folder):
-    first = _rows(streams.streaming_first_purchase(spark, folder))
-    assert first == _rows(streams.streaming_first_purchase(spark, folder))
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+@pytest.fixture
+def growing(spark, data_root):
+    """A warehouse whose receipt lines are a folder that lacks a tenth of them, over all days."""
+    folder = tempfile.mkdtemp(prefix="rebuy-growing-", dir="/tmp") + "/warehouse"
+    source = f"{data_root}/sf0.001"
+    shutil.copytree(source, folder, ignore=lambda _, names: [n for n in names if n == "fact_transline.parquet"])
+    lines = spark.read.parquet(f"{source}/fact_transline.parquet")
+    early = "pmod(xxhash64(transaction_code), 10) > 0"
+    lines.filter(early).coalesce(1).write.parquet(f"{folder}/fact_transline.parquet")
+    return folder, lambda: lines.filter(f"not {early}").coalesce(1).write.mode("append").parquet(
+        f"{folder}/fact_transline.parquet"
+    )
+
+
+def test_late_lines_reach_every_result(spark, growing):
+    folder, add_late_lines = growing
+    jobs = {
+        incremental.incremental_daily_sales_merge: sales.member_daily_sales,
+        streams.streaming_repurchase_durations: repurchase.repurchase_durations,
+    }
+    for job, batch in jobs.items():
+        assert _rows(job(spark, folder)) == _rows(batch(spark, folder))
+    before = _rows(streams.streaming_daily_lob_sales(spark, folder))
+    add_late_lines()
+    for job, batch in jobs.items():
+        first = _rows(job(spark, folder))
+        assert first == _rows(batch(spark, folder)) == _rows(job(spark, folder))
+    after = streams.streaming_daily_lob_sales(spark, folder)
+    days = spark.read.parquet(f"{folder}/dim_date.parquet")
+    lines = spark.read.parquet(f"{folder}/fact_transline.parquet").filter("record_type = 1")
+    assert sum(r[4] for r in before) < after.agg({"lines": "sum"}).first()[0] == lines.join(days, "date_id").count()
