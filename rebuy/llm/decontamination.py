@@ -10,6 +10,7 @@ of some item can be within the allowed edits of one, so only those are embedded.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,26 +27,36 @@ WORDS_PER_EDIT = 6
 WALKS = 24
 SAMPLED = 4
 ITEMS_AT_ONCE = 20_000
+#: Words of windows embedded at once; a longer single window is embedded alone.
+WINDOW_WORDS = 1 << 17
 FOUND = "doc_id long, item_id long, first_word long, n_words long, edits long"
 
 
+@cache
+def _walk_plan(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For windows of ``size`` words: which steps each walk samples, and the factors that draw its moves."""
+    sampled = np.zeros((2 * size, WALKS), dtype=bool)
+    for walk in range(WALKS):
+        chosen = np.random.default_rng(1000 * walk + size).choice(2 * size, min(SAMPLED, 2 * size), replace=False)
+        sampled[chosen, walk] = True
+    sampled = sampled[: np.flatnonzero(sampled.any(axis=1))[-1] + 1]
+    return sampled, np.random.default_rng(size).integers(0, 2**63, sampled.shape, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def walk_keys(words: np.ndarray) -> np.ndarray:
     """Hashes of sampled places of each window's walks: a row per window, a column per walk."""
     count, size = words.shape
-    steps = 2 * size
     keys = np.zeros((count, WALKS), dtype=np.uint64)
-    rows, padded = np.arange(count), np.concatenate([words, np.zeros((count, 1), np.uint64)], axis=1)
-    for walk in range(WALKS):
-        sampled = set(np.random.default_rng(1000 * walk + size).choice(steps, min(SAMPLED, steps), replace=False).tolist())
-        at = np.zeros(count, dtype=np.int64)
-        for step in range(max(sampled) + 1):
-            word = padded[rows, at]
-            if step in sampled:
-                keys[:, walk] = mix(keys[:, walk] + word + np.uint64(step))
-            bit = (mix(word + np.uint64(7919 * step + walk)) & np.uint64(1)).astype(np.int64)
-            at = np.minimum(at + bit, size)
-        keys[:, walk] = mix(keys[:, walk] + np.uint64(walk * 65_537 + size))
-    return keys
+    # The zero after each window's last word keeps a walk there.
+    padded = np.concatenate([words, np.zeros((count, 1), np.uint64)], axis=1).ravel()
+    at = np.repeat(np.arange(count)[:, None] * (size + 1), WALKS, axis=1)
+    for step, (sampled, factors) in enumerate(zip(*_walk_plan(size), strict=True)):
+        word = padded[at]
+        own = np.flatnonzero(sampled)
+        if len(own):
+            keys[:, own] = mix(keys[:, own] + word[:, own] + np.uint64(step))
+        at += (word * factors >> np.uint64(63)).view(np.int64)
+    return mix(keys + (np.arange(WALKS) * 65_537 + size).astype(np.uint64))
 
 
 def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
@@ -112,8 +123,9 @@ class ItemIndex:
         """Window starts and items that share a key."""
         for size in np.unique(windows[:, 1]).tolist():
             starts = windows[windows[:, 1] == size, 0]
-            for first in range(0, len(starts), 20_000):
-                own = starts[first : first + 20_000]
+            at_once = max(1, WINDOW_WORDS // size)
+            for first in range(0, len(starts), at_once):
+                own = starts[first : first + at_once]
                 keys = walk_keys(words[own[:, None] + np.arange(size)]).ravel()
                 low, high = (np.searchsorted(self.key, keys, side) for side in ("left", "right"))
                 pairs = {
