@@ -7,12 +7,15 @@ tasks in the next round, until one task sees what is left or merging stops helpi
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,58 +27,42 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A bin with at most this many free tokens is not merged any further.
 NEARLY_FULL = 4
 ITEMS_PER_TASK = 16_000
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
-TEXTS_AT_ONCE = 256
+#: Contractions, letters, digits, other characters and blanks: what byte-level BPE never merges across.
+WORD_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordTokenizer:
-    """Token ids of whole texts from a byte-level BPE file, remembering words.
+@cache
+def byte_encoder(path: str) -> tiktoken.Encoding:
+    """The encoder of a byte-level BPE tokenizer file, as fast on new words as on known ones.
 
-    The tokenizer never merges across a single space before a word, so a text's ids
-    are those of its space-separated words, each with the space before it.  Texts
-    with consecutive spaces are encoded whole.
+    Gives the ids that the ``tokenizers`` library gives for the file, with the names of
+    special tokens taken as ordinary text.
     """
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [[text] if "  " in text else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text] for text in texts]
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
-        known = self._words
-        new = list({word for words in split for word in words if word not in known})
-        known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join([known[word] for word in words]) for words in split]
+    with open(path, encoding="utf-8") as file:
+        tokenizer = json.load(file)
+    # Such files write printable bytes as they are, and the others as characters from 256 on.
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (byte for byte in range(256) if byte not in printable)
+    letters = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    special = {token["content"] for token in tokenizer["added_tokens"]}
+    ranks = {bytes(map(letters.__getitem__, k)): i for k, i in tokenizer["model"]["vocab"].items() if k not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _pieces(frames: Iterator[pd.DataFrame], tokenizer: str, capacity: int, end: int) -> Iterator[pd.DataFrame]:
-    encoder, last = WordTokenizer(tokenizer), np.array([end], "<u4").tobytes()
+    encoder = byte_encoder(tokenizer)
     for frame in frames:
-        for first in range(0, len(frame), TEXTS_AT_ONCE):
-            part = frame.iloc[first : first + TEXTS_AT_ONCE]
-            rows = []
-            for doc_id, ids in zip(part["doc_id"], encoder.encode(part["text"].fillna("").tolist()), strict=True):
-                ids += last
-                total = len(ids) // 4
-                start = 0
-                for piece in range(-(-total // capacity)):
-                    length = (total % capacity or capacity) if piece == 0 else capacity
-                    rows.append((doc_id, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
-                    start += length
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        rows = []
+        for doc_id, text in zip(frame["doc_id"], frame["text"].fillna(""), strict=True):
+            ids = np.append(encoder.encode_to_numpy(text, disallowed_special=()), end).astype("<u4")
+            start = 0
+            for piece in range(-(-len(ids) // capacity)):
+                length = (len(ids) % capacity or capacity) if piece == 0 else capacity
+                rows.append((doc_id, piece, start, length, zlib.crc32(ids[start : start + length])))
+                start += length
+        yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
 def token_pieces(

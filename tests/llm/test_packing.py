@@ -11,7 +11,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rebuy.llm.packing import TOKENIZER_FILE, WordTokenizer, packed_sequences
+from rebuy.llm.packing import TOKENIZER_FILE, byte_encoder, packed_sequences
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
 SCHEMA = "text string, doc_id long, item string, length string"
@@ -30,13 +30,13 @@ def plain_ids(text: str) -> list[int]:
     return plain_tokenizer().encode(text, add_special_tokens=False).ids
 
 
-def test_remembered_words_give_the_same_ids():
-    encoder = WordTokenizer(PATH)
+def test_encoder_gives_the_ids_of_the_tokenizer_file():
+    encoder = byte_encoder(PATH)
 
-    @settings(max_examples=80, deadline=None)
-    @given(st.lists(st.text(alphabet="ab'sé9 \n\t \0²<|>.", max_size=25), min_size=1, max_size=3))
-    def check(texts):
-        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [plain_ids(t) for t in texts]
+    @settings(max_examples=200, deadline=None)
+    @given(st.text(alphabet="ab'sé9 \n\t \0²<|>.", max_size=25))
+    def check(text):
+        assert encoder.encode_ordinary(text) == plain_ids(text)
 
     check()
 
