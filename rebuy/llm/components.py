@@ -58,7 +58,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         stars = edges.repartition(tasks, "node").mapInArrow(_contracted, "node long, up long, open boolean")
         stars = stored(stars, "component-edges")
-        above = stars.groupBy(F.col("node").alias("up")).agg(F.min("up").alias("top"))
+        # Stored, so that Spark can split the many edges below one root in the join.
+        above = stored(stars.groupBy(F.col("node").alias("up")).agg(F.min("up").alias("top")), "component-targets")
         jumped = stars.join(above, "up", "left")
         # The edge to the old target stays as the target's own edge.
         edges = stored(
