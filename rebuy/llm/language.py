@@ -24,6 +24,8 @@ FILTERS = 12
 EMBEDDING = 8
 #: Labelled texts used for training, per language.
 TEXTS_PER_LANGUAGE = 300
+#: Buckets of each language that its texts are chosen in, step by step.
+SAMPLE_BUCKETS = (512, 8, 1)
 WINDOWS_PER_TEXT = 8
 STEPS = 500
 BATCH = 128
@@ -148,11 +150,18 @@ def _identified(batches: Iterator[pa.RecordBatch], net: ByteNetwork) -> Iterator
 
 
 def labelled_sample(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> pd.DataFrame:
-    """Up to ``per_language`` labelled texts of each language outside the held-out fold."""
+    """Up to ``per_language`` labelled texts of each language outside the held-out fold.
+
+    The texts with the smallest hashes are taken, first within buckets of each language and
+    then among what the buckets kept, so that no task reads a whole language.
+    """
     usable = docs.filter(F.col("lang").isNotNull() & (F.length("text") > 0) & (fold(F.col("doc_id"), 3) != 1))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
-    return usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("text", "lang").toPandas()
+    chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).distinct()
+    for buckets in SAMPLE_BUCKETS:
+        order = Window.partitionBy("lang", F.pmod("hash", F.lit(buckets))).orderBy("hash", "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
+    texts = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("doc_id", "text", "lang")
+    return texts.dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id", ignore_index=True)
 
 
 def identify_languages(docs: DataFrame, net: ByteNetwork) -> DataFrame:

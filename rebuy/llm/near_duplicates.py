@@ -349,13 +349,15 @@ def near_duplicates(
     )
     groups = connected_components(verified.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    grouped = (
+    # Stored, so that Spark can split the many copies of one text in the last join.
+    grouped = stored(
         sets.select("set_key", "copies", F.col("doc_id").alias("node"))
         .join(groups, "node", "left").join(links, "node", "left")
         .select(
             "set_key", F.coalesce("component", "node").alias("component_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        )
+        ),
+        "set-groups",
     )
     return per_document.join(grouped, "set_key", "left").select(
         "doc_id", "n_shingles",
