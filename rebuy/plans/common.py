@@ -229,6 +229,8 @@ def selection_visits(wh: Warehouse, selections: Mapping[str, Selection], name: s
     lines = wh.fact_transline
     if all(b is not None for b in bounds):
         lines = lines.filter(F.col("date_id").between(min(b[0] for b in bounds), max(b[1] for b in bounds)))
+    # A line that no selection's line rules accept is dropped in the scan.
+    lines = lines.filter(reduce(lambda a, b: a | b, [_all_of(line_conditions(s.lines)) for s in selections.values()]))
     days = wh.dim_date.select("date_id", "date", "finyear", "promoyear", "promoweek")
     dated = lines.join(F.broadcast(days), "date_id")
     tags = F.array(

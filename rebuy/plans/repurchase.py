@@ -15,6 +15,7 @@ durations (``rebuy.operators.durations``) and fits Kaplan-Meier curves
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,20 +87,20 @@ LOB_MEMBERS = MemberSpec(above=ORDINARY_MEMBER_FLOOR, require_profile=True)
 # ---- visit extracts -------------------------------------------------------
 
 
-def food_visits(wh: Warehouse) -> DataFrame:
-    return member_visits(wh, FOOD_LINES, FOOD_DAYS, FOOD_MEMBERS)
+def food_visits(wh: Warehouse, lines: LineSpec = FOOD_LINES, days: CalendarSpec = FOOD_DAYS) -> DataFrame:
+    return member_visits(wh, lines, days, FOOD_MEMBERS)
 
 
-def fuel_visits(wh: Warehouse) -> DataFrame:
-    return member_visits(wh, FUEL_LINES, FUEL_WINDOW, PROFILED)
+def fuel_visits(wh: Warehouse, days: CalendarSpec = FUEL_WINDOW) -> DataFrame:
+    return member_visits(wh, FUEL_LINES, days, PROFILED)
 
 
-def wine_visits(wh: Warehouse) -> DataFrame:
-    return member_visits(wh, WINE_LINES, FUEL_WINDOW, PROFILED)
+def wine_visits(wh: Warehouse, days: CalendarSpec = FUEL_WINDOW) -> DataFrame:
+    return member_visits(wh, WINE_LINES, days, PROFILED)
 
 
-def online_visits(wh: Warehouse) -> DataFrame:
-    visits = member_visits(wh, ONLINE_LINES, ONLINE_CURVE_DAYS, PROFILED)
+def online_visits(wh: Warehouse, days: CalendarSpec = ONLINE_CURVE_DAYS) -> DataFrame:
+    visits = member_visits(wh, ONLINE_LINES, days, PROFILED)
     return in_cohort(visits, online_food_cohort(wh))
 
 
@@ -108,28 +109,33 @@ def lob_visits(wh: Warehouse) -> DataFrame:
     return in_cohort(visits, online_food_cohort(wh))
 
 
-def food_durations(wh: Warehouse, censoring: str = "global_span") -> DataFrame:
-    return _durations(food_visits(wh), censoring)
+def food_durations(
+    wh: Warehouse,
+    censoring: str = "global_span",
+    lines: LineSpec = FOOD_LINES,
+    days: CalendarSpec = FOOD_DAYS,
+) -> DataFrame:
+    return _durations(food_visits(wh, lines, days), censoring)
 
 
 def lob_durations(wh: Warehouse, per_stratum: bool = False) -> DataFrame:
     return _durations(lob_visits(wh), by=("lob_id",), per_stratum=per_stratum)
 
 
-def food_curve(wh: Warehouse) -> DataFrame:
-    return kaplan_meier(food_durations(wh))
+def food_curve(wh: Warehouse, lines: LineSpec = FOOD_LINES, days: CalendarSpec = FOOD_DAYS) -> DataFrame:
+    return kaplan_meier(food_durations(wh, lines=lines, days=days))
 
 
-def fuel_durations(wh: Warehouse) -> DataFrame:
-    return _durations(fuel_visits(wh))
+def fuel_durations(wh: Warehouse, days: CalendarSpec = FUEL_WINDOW) -> DataFrame:
+    return _durations(fuel_visits(wh, days))
 
 
-def wine_durations(wh: Warehouse) -> DataFrame:
-    return _durations(wine_visits(wh))
+def wine_durations(wh: Warehouse, days: CalendarSpec = FUEL_WINDOW) -> DataFrame:
+    return _durations(wine_visits(wh, days))
 
 
-def online_durations(wh: Warehouse) -> DataFrame:
-    return _durations(online_visits(wh))
+def online_durations(wh: Warehouse, days: CalendarSpec = ONLINE_CURVE_DAYS) -> DataFrame:
+    return _durations(online_visits(wh, days))
 
 
 # ---- jobs ----------------------------------------------------------------
@@ -169,9 +175,18 @@ def food_repurchase_curve(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return write_table(curve, output_path(spark, "food_repurchase_curve"))
 
 
-def food_repurchase_horizons(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Share of food members not yet back at 1, 7, 31 and 360 days, written as a table."""
-    out = survival_at(food_curve(Warehouse(spark, warehouse_dir)), FOOD_HORIZONS)
+def food_repurchase_horizons(
+    spark: SparkSession,
+    warehouse_dir: str,
+    horizons: Sequence[int] = FOOD_HORIZONS,
+    lines: LineSpec = FOOD_LINES,
+    days: CalendarSpec = FOOD_DAYS,
+) -> DataFrame:
+    """Share of food members not yet back at 1, 7, 31 and 360 days, written as a table.
+
+    ``lines`` and ``days`` choose another line of business, channel or window.
+    """
+    out = survival_at(food_curve(Warehouse(spark, warehouse_dir), lines, days), horizons)
     return write_table(out, output_path(spark, "food_repurchase_horizons"))
 
 
@@ -191,20 +206,35 @@ def curve_grid(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return _curve_grid(food_curve(Warehouse(spark, warehouse_dir)), step=30, until=720)
 
 
-def fuel_repurchase_horizons(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def fuel_repurchase_horizons(
+    spark: SparkSession,
+    warehouse_dir: str,
+    horizons: Sequence[int] = FUEL_HORIZONS,
+    days: CalendarSpec = FUEL_WINDOW,
+) -> DataFrame:
     """Fuel repurchase survival at 1, 7, 31, 200 and 300 days, written as a table."""
-    curve = kaplan_meier(fuel_durations(Warehouse(spark, warehouse_dir)))
-    return write_table(survival_at(curve, FUEL_HORIZONS), output_path(spark, "fuel_repurchase_horizons"))
+    curve = kaplan_meier(fuel_durations(Warehouse(spark, warehouse_dir), days))
+    return write_table(survival_at(curve, horizons), output_path(spark, "fuel_repurchase_horizons"))
 
 
-def wine_repurchase_horizons(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def wine_repurchase_horizons(
+    spark: SparkSession,
+    warehouse_dir: str,
+    horizons: Sequence[int] = FUEL_HORIZONS,
+    days: CalendarSpec = FUEL_WINDOW,
+) -> DataFrame:
     """Premium 750 ml wine repurchase survival at 1, 7, 31, 200 and 300 days."""
-    return survival_at(kaplan_meier(wine_durations(Warehouse(spark, warehouse_dir))), FUEL_HORIZONS)
+    return survival_at(kaplan_meier(wine_durations(Warehouse(spark, warehouse_dir), days)), horizons)
 
 
-def online_cohort_repurchase_horizons(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def online_cohort_repurchase_horizons(
+    spark: SparkSession,
+    warehouse_dir: str,
+    horizons: Sequence[int] = ONLINE_HORIZONS,
+    days: CalendarSpec = ONLINE_CURVE_DAYS,
+) -> DataFrame:
     """First-time online food buyers' repurchase survival at 1, 7, 31 and 300 days."""
-    return survival_at(kaplan_meier(online_durations(Warehouse(spark, warehouse_dir))), ONLINE_HORIZONS)
+    return survival_at(kaplan_meier(online_durations(Warehouse(spark, warehouse_dir), days)), horizons)
 
 
 def lob_durations_per_stratum(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -256,8 +286,8 @@ def curve_selections(wh: Warehouse) -> dict[str, Selection]:
     }
 
 
-def days_to_repurchase(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """First day by which 75% have bought again, for the food, fuel, wine and online curves.
+def days_to_repurchase(spark: SparkSession, warehouse_dir: str, share: float = 0.75) -> DataFrame:
+    """First day by which ``share`` have bought again, for the food, fuel, wine and online curves.
 
     The four curves' visits come from one scan of the lines, each line tagged
     with the curves it belongs to; durations, censoring span and curve are
@@ -267,7 +297,7 @@ def days_to_repurchase(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     selections = curve_selections(wh)
     visits = selection_visits(wh, selections, name="curve")
     durations = _durations(visits, by=("curve",), per_stratum=True)
-    days = _days_to_repurchase(kaplan_meier(durations, by=("curve",)), share=0.75, by=("curve",))
+    days = _days_to_repurchase(kaplan_meier(durations, by=("curve",)), share=share, by=("curve",))
     names = spark.createDataFrame([(n,) for n in selections], "curve string")
     return names.join(days, "curve", "left").select("curve", F.col("day").cast("int"))
 
