@@ -2,8 +2,11 @@
 
 For every element of a page, the density is its characters per tag, lowered when much
 of its text is links.  The element whose children's densities have the largest sum
-holds the article.  The lowest density on its path up to the body is the threshold under
-which a block of it that is mostly links is left out.
+holds the core of the article, and the lowest density on its path up to the body is the
+threshold.  From the body down, every branch that reaches it gives its own element with
+the largest sum, so that sections, lists and tables all stay.  What belongs to these parts
+(the rest of their article element, headlines, text beside or between them) is taken with
+them.  Blocks under the threshold that are mostly links are left out.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ NOT_CONTENT_NAMES = frozenset(
     "newsletter subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus related "
     "share sharing social footer header login signup".split()
 )
+ARTICLE = frozenset(["article", "main"])
+#: Elements that hold text themselves; beside a part of the article they belong to it.
+TEXT = INLINE | frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 #: Elements that end an open paragraph or an open sibling of their own kind.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
@@ -47,13 +53,15 @@ SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "t
 class Element:
     """A tag with its place in the page; text is kept as strings among the children."""
 
-    __slots__ = ("chars", "children", "density", "dropped", "link_chars", "link_tags", "parent", "tag", "tags")
+    __slots__ = (
+        "chars", "children", "density", "dropped", "link_chars", "link_tags", "parent", "tag", "tags", "total"
+    )
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
-        self.density = 0.0
+        self.density = self.total = 0.0
 
 
 class PageParser(HTMLParser):
@@ -88,7 +96,7 @@ class PageParser(HTMLParser):
         dropped = (
             inside or tag in NOT_CONTENT or page_header or "hidden" in given
             or (given.get("role") or "").lower() in NOT_CONTENT_ROLES
-            or (tag not in ("article", "main") and bool(names & NOT_CONTENT_NAMES))
+            or (tag not in ARTICLE and bool(names & NOT_CONTENT_NAMES))
         )
         element = Element(tag, self.open, dropped)
         self.open.children.append(element)
@@ -98,7 +106,7 @@ class PageParser(HTMLParser):
 
     def _inside_article(self) -> bool:
         node: Element | None = self.open
-        while node is not None and node.tag not in ("article", "main"):
+        while node is not None and node.tag not in ARTICLE:
             node = node.parent
         return node is not None
 
@@ -133,8 +141,51 @@ def _measure(elements: list[Element]) -> None:
             node.density = node.chars / tags * math.log(node.chars / links * tags / link_tags + 1) / math.log(base + 1)
 
 
-def _blocks(top: Element, threshold: float) -> list[str]:
-    """Text of each block below ``top`` in page order."""
+def _threshold(elements: list[Element]) -> float:
+    """The lowest density from the element with the largest density sum up to the body."""
+    best, largest = elements[0], 0.0
+    for node in elements:
+        if not node.dropped and node.tag not in INLINE:
+            node.total = sum(c.density for c in node.children if isinstance(c, Element) and c.tag not in INLINE)
+            if node.total > largest:
+                best, largest = node, node.total
+    return min(node.density for node in _path(best))
+
+
+def _path(node: Element | None) -> Iterator[Element]:
+    while node is not None:
+        yield node
+        node = node.parent
+
+
+def _parts(elements: list[Element], threshold: float) -> set[Element]:
+    """The headlines, and the element with the largest density sum of every branch that reaches the threshold."""
+    peaks: dict[Element, Element] = {}
+    for node in reversed(elements):
+        if node.chars and not node.dropped and node.tag not in INLINE:
+            own = peaks.get(node, node)
+            peaks[node] = node if node.total >= own.total else own
+            above = peaks.get(node.parent)
+            if node.parent is not None and (above is None or peaks[node].total >= above.total):
+                peaks[node.parent] = peaks[node]
+    own = {
+        peaks[node] for node in elements
+        if node in peaks and node.tag not in INLINE and (node.density >= threshold or node.tag == "h1")
+    }
+    parts = {next((n for n in _path(part) if n.tag in ARTICLE), part) for part in own}
+    return {part for part in parts if parts.isdisjoint(_path(part.parent))}
+
+
+def _beside(children: list[Element | str], around: set[Element]) -> list[Element | str]:
+    """The children that are or hold parts of the article, those between them, and text beside them."""
+    held = [i for i, child in enumerate(children) if child in around]
+    return [c for i, c in enumerate(children) if held[0] <= i <= held[-1] or isinstance(c, str) or c.tag in TEXT]
+
+
+def _blocks(top: Element, parts: set[Element], threshold: float) -> list[str]:
+    """Text of each block of the parts below ``top`` in page order."""
+    around = {node for part in parts for node in _path(part.parent)}
+    held = around | parts
     blocks: list[list[str]] = [[]]
     stack: list[Element | str | None] = [top]
     while stack:
@@ -147,13 +198,13 @@ def _blocks(top: Element, threshold: float) -> list[str]:
             blocks[-1].append(" ")
         elif not node.dropped:
             inline = node.tag in INLINE
-            if not inline and node is not top and node.density < threshold and 2 * node.link_chars > node.chars:
+            if not inline and node not in held and node.density < threshold and 2 * node.link_chars > node.chars:
                 continue
             if not inline:
                 blocks.append([])
                 stack.append(None)
-            stack.extend(reversed(node.children))
-    return [text for text in (" ".join("".join(parts).split()) for parts in blocks) if text]
+            stack.extend(reversed(_beside(node.children, held) if node in around else node.children))
+    return [text for text in (" ".join("".join(strings).split()) for strings in blocks) if text]
 
 
 def main_text(html: str | None) -> str:
@@ -162,17 +213,8 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     _measure(parser.elements)
-    best, largest = parser.root, -1.0
-    for node in parser.elements:
-        if node.tag not in INLINE and not node.dropped:
-            total = sum(c.density for c in node.children if isinstance(c, Element) and c.tag not in INLINE)
-            if total > largest:
-                best, largest = node, total
-    node, threshold = best, best.density
-    while node.parent is not None:
-        node = node.parent
-        threshold = min(threshold, node.density)
-    return "\n".join(_blocks(best, threshold))
+    threshold = _threshold(parser.elements)
+    return "\n".join(_blocks(parser.root, _parts(parser.elements, threshold), threshold))
 
 
 def _extracted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

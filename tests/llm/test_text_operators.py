@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from rebuy.llm.decontamination import ItemIndex, _leaks
 from rebuy.llm.main_text import main_text
@@ -21,6 +22,27 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<p>") == ""
 
 
+def _paragraphs(name: str, count: int, chars: int) -> list[str]:
+    return [(f"{name} {i} " + "word " * chars)[:chars].strip() for i in range(count)]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_keeps_all_parts_of_an_article(tag):
+    sections = [_paragraphs(f"section {s}", 6, 300) for s in range(3)]
+    items, cells, beside = _paragraphs("item", 20, 100), _paragraphs("cell", 8, 80), _paragraphs("beside", 3, 100)
+    bodies = {
+        "sections": ("".join(f"<section>{''.join(f'<p>{p}</p>' for p in s)}</section>" for s in sections), sum(sections, [])),
+        "list": ("".join(f"<p>{p}</p>" for p in beside) + f"<ul>{''.join(f'<li>{i}</li>' for i in items)}</ul>", beside + items),
+        "table": (
+            f"<p>{beside[0]}</p><table>{''.join(f'<tr><td>{c}</td></tr>' for c in cells)}</table><p>{beside[1]}</p><p>End.</p>",
+            [beside[0], *cells, beside[1], "End."],
+        ),
+    }
+    for body, wanted in bodies.values():
+        page = f"<body><nav>Home</nav><div><a href=x>Other page</a></div><{tag}><h1>Headline</h1>{body}</{tag}><div>Imprint</div>"
+        assert main_text(page).split("\n") == ["Headline", *wanted]
+
+
 def test_edited_items_are_found():
     rng = np.random.default_rng(1)
     items = [(i, " ".join(f"w{x}" for x in rng.integers(0, 900, 30))) for i in range(60)]
