@@ -33,12 +33,14 @@ NOT_CONTENT = frozenset(
     "audio video dialog menu title".split()
 )
 NOT_CONTENT_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
-#: Words in class names and ids of page furniture.
+#: Words in class names and ids of page furniture.  Layout wrappers carry them too, so they only lower an element's standing.
 NOT_CONTENT_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal "
     "newsletter subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus related "
     "share sharing social footer header login signup".split()
 )
+#: What the density of an element with such a name counts for.
+NAMED_STANDING = 0.25
 ARTICLE = frozenset(["article", "main"])
 #: Elements that hold text themselves; beside a part of the article they belong to it.
 TEXT = INLINE | frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
@@ -54,11 +56,13 @@ class Element:
     """A tag with its place in the page; text is kept as strings among the children."""
 
     __slots__ = (
-        "chars", "children", "density", "dropped", "link_chars", "link_tags", "parent", "tag", "tags", "total"
+        "chars", "children", "density", "dropped", "headed", "link_chars", "link_tags", "named", "parent", "tag", "tags", "total"
     )
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, named: bool = False) -> None:
+        self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
+        #: Whether it is or holds a headline or an article.
+        self.headed = tag == "h1" or tag in ARTICLE
         self.children: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -92,13 +96,15 @@ class PageParser(HTMLParser):
         given = dict(attrs)
         names = set(re.split(r"[^a-z0-9]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower()))
         inside = self.open.dropped
-        page_header = tag == "header" and not self._inside_article()
+        inside_article = self._inside_article()
+        if inside_article:
+            names.discard("header")
+        page_header = tag == "header" and not inside_article
         dropped = (
             inside or tag in NOT_CONTENT or page_header or "hidden" in given
             or (given.get("role") or "").lower() in NOT_CONTENT_ROLES
-            or (tag not in ARTICLE and bool(names & NOT_CONTENT_NAMES))
         )
-        element = Element(tag, self.open, dropped)
+        element = Element(tag, self.open, dropped, named=not names.isdisjoint(NOT_CONTENT_NAMES))
         self.open.children.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -132,6 +138,7 @@ def _measure(elements: list[Element]) -> None:
             node.parent.tags += node.tags + 1
             node.parent.link_chars += node.link_chars
             node.parent.link_tags += node.link_tags
+            node.parent.headed |= node.headed
     body = elements[0]
     share = body.link_chars / max(body.chars, 1)
     for node in elements:
@@ -141,15 +148,20 @@ def _measure(elements: list[Element]) -> None:
             node.density = node.chars / tags * math.log(node.chars / links * tags / link_tags + 1) / math.log(base + 1)
 
 
-def _threshold(elements: list[Element]) -> float:
-    """The lowest density from the element with the largest density sum up to the body."""
-    best, largest = elements[0], 0.0
+def _core(elements: list[Element]) -> tuple[Element, float]:
+    """The element with the largest density sum, and the lowest density on its path up to the body."""
+    own = {n: NAMED_STANDING if n.named and not n.headed else 1.0 for n in elements}
+    standing: dict[Element, float] = {}
+    best, largest = elements[0], -1.0
     for node in elements:
-        if not node.dropped and node.tag not in INLINE:
-            node.total = sum(c.density for c in node.children if isinstance(c, Element) and c.tag not in INLINE)
-            if node.total > largest:
-                best, largest = node, node.total
-    return min(node.density for node in _path(best))
+        if not node.dropped:
+            standing[node] = own[node] * (standing[node.parent] if node.parent is not None else 1.0)
+            if node.tag not in INLINE:
+                node.total = sum(c.density * own[c] for c in node.children if isinstance(c, Element) and c.tag not in INLINE)
+                # Of equals the inner one: a wrapper with one block has the block's density.
+                if node.total and node.total * standing[node] >= largest:
+                    best, largest = node, node.total * standing[node]
+    return best, min(node.density for node in _path(best))
 
 
 def _path(node: Element | None) -> Iterator[Element]:
@@ -158,6 +170,22 @@ def _path(node: Element | None) -> Iterator[Element]:
         node = node.parent
 
 
+def _drop_furniture(elements: list[Element], core: Element, threshold: float) -> None:
+    """Drop elements named like furniture, unless they hold the core, a headline or an article, or are dense.
+
+    Where the page marks its article, density does not save what stands outside it.  Where it
+    does not, an element with most of the core's text is its layout, whatever its name.
+    """
+    around = set(_path(core))
+    marked = any(node.tag in ARTICLE and not node.dropped and node.chars for node in elements)
+    for node in elements[1:]:
+        node.dropped = node.dropped or node.parent.dropped
+        if node.named and not (node.dropped or node.headed or node in around):
+            outside = marked and not any(n.tag in ARTICLE for n in _path(node))
+            layout = 2 * node.chars > core.chars and core in _path(node)
+            node.dropped = outside or (not layout and node.density * NAMED_STANDING < threshold)
+
+
 def _parts(elements: list[Element], threshold: float) -> set[Element]:
     """The headlines, and the element with the largest density sum of every branch that reaches the threshold."""
     peaks: dict[Element, Element] = {}
@@ -213,7 +241,8 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     _measure(parser.elements)
-    threshold = _threshold(parser.elements)
+    core, threshold = _core(parser.elements)
+    _drop_furniture(parser.elements, core, threshold)
     return "\n".join(_blocks(parser.root, _parts(parser.elements, threshold), threshold))
 
 

@@ -43,6 +43,21 @@ def test_main_text_keeps_all_parts_of_an_article(tag):
         assert main_text(page).split("\n") == ["Headline", *wanted]
 
 
+def test_names_of_page_furniture_do_not_drop_the_article():
+    paragraphs = _paragraphs("part", 4, 200)
+    body = "".join(f"<p>{p}</p>" for p in paragraphs)
+    text = "\n".join(paragraphs)
+    for name in ("content-sidebar-wrap", "layout no-sidebar"):
+        for inner in (body, f"<article>{body}</article>", f"<div>{body}</div><div class=sidebar>Buy this now</div>"):
+            assert main_text(f"<div class='{name}'>{inner}</div><div id=comments><p>I agree</p></div>") == text
+        assert main_text(f"<div class='{name}'>Text<br>only</div>") == main_text(f"<div class='{name}'><p>Text only</div>") == "Text only"
+    for tag, heading in (("article", "h1"), ("article", "h2"), ("div", "h1")):
+        header = f"<div class='article-header'><{heading}>Headline</{heading}></div>"
+        assert main_text(f"<{tag}>{header}{body}<div class=share>Share</div></{tag}>") == f"Headline\n{text}"
+    short = "<div class=ad>An advertisement that is longer than all of the article</div><article><h1>A</h1><p>B</article>"
+    assert main_text(short) == "A\nB"
+
+
 def test_edited_items_are_found():
     rng = np.random.default_rng(1)
     items = [(i, " ".join(f"w{x}" for x in rng.integers(0, 900, 30))) for i in range(60)]
