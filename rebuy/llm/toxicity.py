@@ -2,7 +2,7 @@
 
 The lexicon (words, and stems that stand for any word they begin) is learnt from
 labelled documents and held as a trie.  A Levenshtein automaton walks the trie with each
-distinct word, so terms one edit away are found too.  Terms inside quotation marks or
+distinct word, so terms one edit away (two swapped letters count as one) are found too.  Terms inside quotation marks or
 next to words of reporting count as quoted.  A logistic regression weighs exact,
 misspelled and quoted terms.
 """
@@ -56,6 +56,9 @@ class Lexicon:
         for term in (t for t in self.words if len(t) >= MISSPELLED_FROM):
             for halves, half in zip(self._halves, (term[: len(term) // 2], term[len(term) // 2 :]), strict=True):
                 halves.setdefault(half, set()).update(range(len(term) - 1, len(term) + 2))
+            # Only a swap across the middle changes both.
+            middle = len(term) // 2
+            self._halves[0].setdefault(term[: middle - 1] + term[middle], set()).add(len(term))
         self._lengths = [sorted({len(h) for h in halves}) for halves in self._halves]
 
     def distance(self, word: str) -> int | None:
@@ -78,9 +81,9 @@ class Lexicon:
 
     def _within_one_edit(self, word: str) -> bool:
         """Walk the trie and the automaton's states (rows of edit distances) together."""
-        walk = [(self.trie, list(range(len(word) + 1)))]
+        walk = [(self.trie, "", list(range(len(word) + 1)), [])]
         while walk:
-            node, row = walk.pop()
+            node, last, row, before = walk.pop()
             if row[-1] <= 1 and node.get("=", 0) >= MISSPELLED_FROM:
                 return True
             for letter, below in node.items():
@@ -88,8 +91,10 @@ class Lexicon:
                     state = [row[0] + 1]
                     for i, own in enumerate(word):
                         state.append(min(state[i] + 1, row[i + 1] + 1, row[i] + (own != letter)))
+                        if i and own == last and word[i - 1] == letter:
+                            state[-1] = min(state[-1], before[i - 1] + 1)
                     if min(state) <= 1:
-                        walk.append((below, state))
+                        walk.append((below, letter, state, row))
         return False
 
 
@@ -145,7 +150,8 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     whole = {t for t in terms if not t.endswith("*")}
     # A stem that only ever stood for one known word adds nothing but risk.
     stems = {s for s in stems if sum(w.startswith(s) for w in whole) != 1 and not any(s[:n] in stems for n in range(3, len(s)))}
-    return Lexicon(sorted(w for w in whole if not any(w[:n] in stems for n in STEMS)), sorted(stems))
+    # Words that a stem covers stay too: only whole words are compared with misspelled ones.
+    return Lexicon(sorted(whole), sorted(stems))
 
 
 def fit_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:

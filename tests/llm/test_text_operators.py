@@ -9,7 +9,7 @@ import pytest
 from rebuy.llm.decontamination import ItemIndex, _leaks
 from rebuy.llm.main_text import main_text
 from rebuy.llm.neighbours import MET, TREES, PrefixForest
-from rebuy.llm.toxicity import Lexicon
+from rebuy.llm.toxicity import Lexicon, learn_lexicon
 
 
 def test_main_text():
@@ -90,3 +90,14 @@ def test_lexicon_finds_misspelled_terms():
     lexicon = Lexicon(["stupid", "scum"], ["lowe"])
     words = ("stupid", "stupyd", "stupd", "sstupid", "stuppidd", "scum", "scam", "loweiheit", "low")
     assert [lexicon.distance(w) for w in words] == [0, 1, 1, 1, None, 0, None, 0, None]
+
+
+def test_misspelled_terms_are_found_below_a_learnt_stem(spark):
+    # Made-up labelled texts: two forms of one term, and harmless ones.
+    rows = [(f"you {word} number{i}", 1) for i in range(6) for word in ("idiot", "idiots")]
+    rows += [(f"you friend number{i} again{i}", 0) for i in range(12)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic long"))
+    assert "idio" in lexicon.stems
+    assert [lexicon.distance(w) for w in ("idiot", "idiotic", "idoit", "iidot", "idjot", "idots", "dioit", "friend")] == [
+        0, 0, 1, 1, 1, 1, None, None
+    ]
