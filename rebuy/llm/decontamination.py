@@ -4,13 +4,16 @@ Windows as long as an item are embedded by random walks (CGK): a walk copies wor
 moves on by random bits of them, which turns a small edit distance into a small Hamming
 distance.  Hashes of sampled places of several walks then bring windows and items
 together, and the edit distance decides.  Only windows that hold three consecutive words
-of some item can be within the allowed edits of one, so only those are embedded.
+of some item can be within the allowed edits of one, so only those are embedded.  A text
+shorter than an item has no such window; it is compared as a whole if it shares as many
+runs of three words with the item as the allowed edits must leave.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +96,7 @@ class ItemIndex:
         size = np.repeat(self.sizes, lengths)
         order = np.lexsort((size, place, seed))
         self.seed, self.place, self.size = seed[order], place[order], size[order]
+        self.item = np.repeat(np.arange(len(lengths)), lengths)[order]
         self.flags = np.zeros(1 << 22, dtype=bool)
         self.flags[self.seed >> np.uint64(42)] = True
         keys, owners = [], []
@@ -105,8 +109,8 @@ class ItemIndex:
         order = np.argsort(key)
         self.key, self.owner = key[order], (np.concatenate(owners) if owners else np.zeros(0, np.int64))[order]
 
-    def windows(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Starts and sizes of the windows that a seed aligns with an item."""
+    def windows(self, words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+        """Starts and sizes of the windows that a seed aligns with an item; starts and items of texts too short for one."""
         grams = gram_hashes(words, SEED_WORDS)
         at = np.flatnonzero(self.flags[grams >> np.uint64(42)])
         low, high = (np.searchsorted(self.seed, grams[at], side) for side in ("left", "right"))
@@ -117,7 +121,14 @@ class ItemIndex:
         # A window that reaches over the text's edge is moved inside.
         start = np.maximum(np.minimum(start, begins[text + 1] - size), begins[text])
         inside = start + size <= begins[text + 1]
-        return np.unique(np.stack([start[inside], size[inside]], axis=1), axis=0)
+        windows = np.unique(np.stack([start[inside], size[inside]], axis=1), axis=0)
+        short = ~inside & (begins[text + 1] - begins[text] >= size - size // WORDS_PER_EDIT)
+        shared = np.unique(np.stack([start[short], self.item[entry[short]], self.place[entry[short]]], axis=1), axis=0)
+        pairs, runs = np.unique(shared[:, :2], axis=0, return_counts=True)
+        # An edit changes at most so many of an item's runs as a run has words.
+        own = self.sizes[pairs[:, 1]]
+        pairs = pairs[runs >= own - SEED_WORDS + 1 - SEED_WORDS * (own // WORDS_PER_EDIT)]
+        return windows, [(start, item) for start, item in pairs.tolist()]
 
     def candidates(self, words: np.ndarray, windows: np.ndarray) -> Iterator[tuple[int, int]]:
         """Window starts and items that share a key."""
@@ -141,7 +152,8 @@ def _leaks(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.R
         for first, _, data, offsets in text_slices(batch.column(1)):
             words, begins = word_hashes(data, offsets)
             best: dict[tuple[int, int], tuple[int, int, int]] = {}
-            for start, item in index.candidates(words, index.windows(words, begins)):
+            windows, short = index.windows(words, begins)
+            for start, item in chain(short, index.candidates(words, windows)):
                 text = int(np.searchsorted(begins, start, side="right")) - 1
                 allowed = int(index.sizes[item]) // WORDS_PER_EDIT
                 if best.get((text, item), (allowed + 1,))[0] == 0:

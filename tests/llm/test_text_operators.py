@@ -77,6 +77,22 @@ def test_edited_items_are_found():
     assert len(found) >= 0.95 * len(wanted)
 
 
+def test_texts_shorter_than_an_item_are_compared():
+    rng = np.random.default_rng(3)
+    items = [(i, " ".join(f"w{x}" for x in rng.integers(0, 900, n))) for i, n in enumerate([6, 7, 12, 30, 59] * 8)]
+    texts, wanted = [], set()
+    for i, text in items:
+        size = len(text.split())
+        for missing in (1, size // 6, size // 6 + 1):
+            gaps = set(rng.choice(size, missing, replace=False).tolist())
+            if missing <= size // 6:
+                wanted.add((len(texts), i, missing))
+            texts.append(" ".join(w for k, w in enumerate(text.split()) if k not in gaps))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.string())], ["doc_id", "text"])
+    found = {row for b in _leaks(iter([batch]), ItemIndex(items)) for row in zip(*(b.column(k).to_pylist() for k in (0, 1, 4)), strict=True)}
+    assert found == wanted
+
+
 def test_forest_recall():
     rng = np.random.default_rng(2)
     x = rng.normal(size=(4000, 64))
