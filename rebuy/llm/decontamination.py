@@ -5,8 +5,9 @@ moves on by random bits of them, which turns a small edit distance into a small
 distance.  Hashes of sampled places of several walks then bring windows and items
 together, and the edit distance decides.  Only windows that hold three consecutive words
 of some item can be within the allowed edits of one, so only those are embedded.  A text
-shorter than an item has no such window; it is compared as a whole if it shares as many
-runs of three words with the item as the allowed edits must leave.
+shorter than an item has no such window, and long items would need too many walks.  These
+are compared if the text shares as many runs of three words with the item as the allowed
+edits must leave.
 """
 
 from __future__ import annotations
@@ -26,20 +27,28 @@ from rebuy.llm.word_hashes import gram_hashes, mix, word_hashes
 SEED_WORDS = 3
 #: One word in so many may be changed, added or missing.
 WORDS_PER_EDIT = 6
-#: Walks, and places sampled from each: a window with all allowed edits meets its item in 95 of 100 cases or more.
-WALKS = 24
+#: Walks at least, and places sampled from each.  Longer items have a walk per word: a window with all allowed edits
+#: then meets its item in 95 of 100 cases or more.
+LEAST_WALKS = 24
 SAMPLED = 4
+#: Longer items are found by their runs of words alone.
+WALKED_WORDS = 128
 ITEMS_AT_ONCE = 20_000
 #: Words of windows embedded at once; a longer single window is embedded alone.
 WINDOW_WORDS = 1 << 17
 FOUND = "doc_id long, item_id long, first_word long, n_words long, edits long"
 
 
+def walks(size: int) -> int:
+    """Walks over an item or window of ``size`` words."""
+    return max(LEAST_WALKS, size)
+
+
 @cache
 def _walk_plan(size: int) -> tuple[np.ndarray, np.ndarray]:
     """For windows of ``size`` words: which steps each walk samples, and the factors that draw its moves."""
-    sampled = np.zeros((2 * size, WALKS), dtype=bool)
-    for walk in range(WALKS):
+    sampled = np.zeros((2 * size, walks(size)), dtype=bool)
+    for walk in range(walks(size)):
         chosen = np.random.default_rng(1000 * walk + size).choice(2 * size, min(SAMPLED, 2 * size), replace=False)
         sampled[chosen, walk] = True
     sampled = sampled[: np.flatnonzero(sampled.any(axis=1))[-1] + 1]
@@ -49,17 +58,17 @@ def _walk_plan(size: int) -> tuple[np.ndarray, np.ndarray]:
 def walk_keys(words: np.ndarray) -> np.ndarray:
     """Hashes of sampled places of each window's walks: a row per window, a column per walk."""
     count, size = words.shape
-    keys = np.zeros((count, WALKS), dtype=np.uint64)
+    keys = np.zeros((count, walks(size)), dtype=np.uint64)
     # The zero after each window's last word keeps a walk there.
     padded = np.concatenate([words, np.zeros((count, 1), np.uint64)], axis=1).ravel()
-    at = np.repeat(np.arange(count)[:, None] * (size + 1), WALKS, axis=1)
+    at = np.repeat(np.arange(count)[:, None] * (size + 1), walks(size), axis=1)
     for step, (sampled, factors) in enumerate(zip(*_walk_plan(size), strict=True)):
         word = padded[at]
         own = np.flatnonzero(sampled)
         if len(own):
             keys[:, own] = mix(keys[:, own] + word[:, own] + np.uint64(step))
         at += (word * factors >> np.uint64(63)).view(np.int64)
-    return mix(keys + (np.arange(WALKS) * 65_537 + size).astype(np.uint64))
+    return mix(keys + (np.arange(walks(size)) * 65_537 + size).astype(np.uint64))
 
 
 def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
@@ -100,17 +109,17 @@ class ItemIndex:
         self.flags = np.zeros(1 << 22, dtype=bool)
         self.flags[self.seed >> np.uint64(42)] = True
         keys, owners = [], []
-        for n in np.unique(self.sizes).tolist():
+        for n in np.unique(self.sizes[self.sizes <= WALKED_WORDS]).tolist():
             mine = np.flatnonzero(self.sizes == n)
             own = walk_keys(np.stack([self.words[i] for i in mine]))
             keys.append(own.ravel())
-            owners.append(np.repeat(mine, WALKS))
+            owners.append(np.repeat(mine, walks(n)))
         key = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
         order = np.argsort(key)
         self.key, self.owner = key[order], (np.concatenate(owners) if owners else np.zeros(0, np.int64))[order]
 
     def windows(self, words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
-        """Starts and sizes of the windows that a seed aligns with an item; starts and items of texts too short for one."""
+        """Starts and sizes of the windows that a seed aligns with an item; starts and items to compare without one."""
         grams = gram_hashes(words, SEED_WORDS)
         at = np.flatnonzero(self.flags[grams >> np.uint64(42)])
         low, high = (np.searchsorted(self.seed, grams[at], side) for side in ("left", "right"))
@@ -121,26 +130,28 @@ class ItemIndex:
         # A window that reaches over the text's edge is moved inside.
         start = np.maximum(np.minimum(start, begins[text + 1] - size), begins[text])
         inside = start + size <= begins[text + 1]
-        windows = np.unique(np.stack([start[inside], size[inside]], axis=1), axis=0)
-        short = ~inside & (begins[text + 1] - begins[text] >= size - size // WORDS_PER_EDIT)
-        shared = np.unique(np.stack([start[short], self.item[entry[short]], self.place[entry[short]]], axis=1), axis=0)
-        pairs, runs = np.unique(shared[:, :2], axis=0, return_counts=True)
+        walked = inside & (size <= WALKED_WORDS)
+        windows = np.unique(np.stack([start[walked], size[walked]], axis=1), axis=0)
+        other = np.flatnonzero(~walked & (begins[text + 1] - begins[text] >= size - size // WORDS_PER_EDIT))
+        start, size, item, place = start[other], size[other], self.item[entry[other]], self.place[entry[other]]
+        shared = np.unique(np.stack([text[other] * len(self.sizes) + item, place], axis=1), axis=0)[:, 0]
+        pairs, runs = np.unique(shared, return_counts=True)
+        runs = runs[np.searchsorted(pairs, text[other] * len(self.sizes) + item)]
         # An edit changes at most so many of an item's runs as a run has words.
-        own = self.sizes[pairs[:, 1]]
-        pairs = pairs[runs >= own - SEED_WORDS + 1 - SEED_WORDS * (own // WORDS_PER_EDIT)]
-        return windows, [(start, item) for start, item in pairs.tolist()]
+        near = runs >= size - SEED_WORDS + 1 - SEED_WORDS * (size // WORDS_PER_EDIT)
+        return windows, [(s, i) for s, i in np.unique(np.stack([start[near], item[near]], axis=1), axis=0).tolist()]
 
     def candidates(self, words: np.ndarray, windows: np.ndarray) -> Iterator[tuple[int, int]]:
         """Window starts and items that share a key."""
         for size in np.unique(windows[:, 1]).tolist():
             starts = windows[windows[:, 1] == size, 0]
-            at_once = max(1, WINDOW_WORDS // size)
+            at_once = max(1, WINDOW_WORDS // walks(size))
             for first in range(0, len(starts), at_once):
                 own = starts[first : first + at_once]
                 keys = walk_keys(words[own[:, None] + np.arange(size)]).ravel()
                 low, high = (np.searchsorted(self.key, keys, side) for side in ("left", "right"))
                 pairs = {
-                    (int(own[i // WALKS]), int(self.owner[k]))
+                    (int(own[i // walks(size)]), int(self.owner[k]))
                     for i in np.flatnonzero(high > low).tolist() for k in range(low[i], high[i])
                 }
                 yield from sorted(pairs)
@@ -152,8 +163,8 @@ def _leaks(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.R
         for first, _, data, offsets in text_slices(batch.column(1)):
             words, begins = word_hashes(data, offsets)
             best: dict[tuple[int, int], tuple[int, int, int]] = {}
-            windows, short = index.windows(words, begins)
-            for start, item in chain(short, index.candidates(words, windows)):
+            windows, others = index.windows(words, begins)
+            for start, item in chain(others, index.candidates(words, windows)):
                 text = int(np.searchsorted(begins, start, side="right")) - 1
                 allowed = int(index.sizes[item]) // WORDS_PER_EDIT
                 if best.get((text, item), (allowed + 1,))[0] == 0:

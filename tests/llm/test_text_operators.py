@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rebuy.llm.decontamination import ItemIndex, _leaks
+from rebuy.llm.decontamination import WORDS_PER_EDIT, ItemIndex, _leaks, walk_keys
 from rebuy.llm.main_text import main_text
 from rebuy.llm.neighbours import MET, TREES, PrefixForest
 from rebuy.llm.toxicity import Lexicon, learn_lexicon
@@ -77,6 +77,21 @@ def test_edited_items_are_found():
     assert len(found) >= 0.95 * len(wanted)
 
 
+@pytest.mark.parametrize("size", [6, 18, 30, 59, 90, 128])
+def test_windows_with_all_allowed_edits_meet_their_items(size):
+    rng = np.random.default_rng(size)
+    items = rng.integers(1, 2**63, (300, size)).astype(np.uint64)
+    windows = items.copy()
+    for words in windows:
+        edited = words.tolist()
+        for edit in range(size // WORDS_PER_EDIT):
+            at = int(rng.integers(len(edited)))
+            # Adds, changes or drops a word.
+            edited[at : at + (edit % 3 > 0)] = [int(rng.integers(1, 2**62))] * (edit % 3 < 2)
+        words[:] = (edited + [1] * size)[:size]
+    assert (walk_keys(items) == walk_keys(windows)).any(axis=1).mean() >= 0.95
+
+
 def test_texts_shorter_than_an_item_are_compared():
     rng = np.random.default_rng(3)
     items = [(i, " ".join(f"w{x}" for x in rng.integers(0, 900, n))) for i, n in enumerate([6, 7, 12, 30, 59] * 8)]
@@ -93,6 +108,19 @@ def test_texts_shorter_than_an_item_are_compared():
     assert found == wanted
 
 
+def test_long_items_are_found_with_all_allowed_edits():
+    rng = np.random.default_rng(4)
+    words = [f"w{x}" for x in rng.integers(0, 900, 300)]
+    edited = list(words)
+    for at in rng.choice(299, 50, replace=False):
+        edited[at] = "changed"
+    texts = [f"before it {' '.join(edited)} and after", " ".join(words[:200])]
+    batch = pa.RecordBatch.from_arrays([pa.array([0, 1]), pa.array(texts)], ["doc_id", "text"])
+    assert [b.to_pylist() for b in _leaks(iter([batch]), ItemIndex([(7, " ".join(words))]))] == [
+        [{"doc_id": 0, "item_id": 7, "first_word": 2, "n_words": 300, "edits": 50}]
+    ]
+
+
 def test_forest_recall():
     rng = np.random.default_rng(2)
     x = rng.normal(size=(4000, 64))
