@@ -1,9 +1,10 @@
 """Keep member daily sales current as receipt lines arrive.
 
 The target table is partitioned by month.  Every run compares a fingerprint of each month's
-lines (their number and a hash over them) with the one recorded when the month was last
-written.  Months that are new or have other lines than before are computed again and
-replace their partitions; nothing is ever added to old sums.  Fingerprints are recorded
+daily sales (the number of rows and a hash over them) with the one recorded when the month
+was last written, so late lines, corrections and changed members all count.  Months that are
+new or differ replace their partitions; nothing is ever added to old sums.  A month that has
+lost all its rows is recorded as empty and no longer read.  Fingerprints are recorded
 after the write, so a run that stops in between only does its last months again.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from rebuy.operators.lines import LineSpec, MemberSpec, filter_lines
+from rebuy.operators.lines import LineSpec, MemberSpec
 from rebuy.plans.common import daily_sales
 from rebuy.session import output_path, write_table
 from rebuy.sources.warehouse import Warehouse
@@ -48,30 +49,29 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def month_fingerprints(wh: Warehouse) -> DataFrame:
-    """Number and hash of each calendar month's sale lines."""
-    lines = filter_lines(wh.fact_transline, LineSpec())
-    digest = F.bit_xor(F.xxhash64("date_id", "lob_id", "member_id", "transline_amount"))
-    sums = lines.groupBy("date_id").agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
-    dated = sums.join(F.broadcast(wh.dim_date.select("date_id", "date")), "date_id")
-    return dated.groupBy(_month("date")).agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"))
+def month_fingerprints(rows: DataFrame) -> DataFrame:
+    """Number and hash of each calendar month's daily sales."""
+    # Sums, unlike exclusive ors, do not cancel equal rows.
+    digest = F.xxhash64(F.sum(F.xxhash64(*KEYS, "sales", "lines").cast("decimal(20,0)")))
+    return rows.groupBy("month").agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
 
 
 def incremental_daily_sales(
     spark: SparkSession, warehouse_dir: str, folder: str, members: MemberSpec = MemberSpec(require_profile=True)
 ) -> DataFrame:
-    """Replace the months of ``folder/target`` whose lines have changed and return the table."""
+    """Replace the months of ``folder/target`` whose daily sales have changed and return the table."""
     wh = Warehouse(spark, warehouse_dir)
     target, log = f"{folder}/target", f"{folder}/month_log"
     logged = _read_or_empty(spark, log, LOG_SCHEMA)
     run = (logged.agg(F.max("run")).first()[0] or 0) + 1
     latest = logged.groupBy("month").agg(F.max_by(F.struct("n", "digest"), "run").alias("was"))
-    now = month_fingerprints(wh).join(latest, "month", "left")
+    rows = daily_sales(wh, LineSpec(), members=members).withColumn("month", _month("trs_date"))
+    now = month_fingerprints(rows).join(latest, "month", "full")
+    now = now.select("month", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("digest", F.lit(0)).alias("digest"), "was")
     changed = now.filter(~F.struct("n", "digest").eqNullSafe(F.col("was"))).select("month", "n", "digest")
     changed = write_table(changed, output_path(spark, "changed-months"))
     if changed.limit(1).count():
         # The calendar bounds the number of months, so they can be broadcast.
-        rows = daily_sales(wh, LineSpec(), members=members).withColumn("month", _month("trs_date"))
         rows = rows.join(F.broadcast(changed.select("month")), "month")
         spread = F.pmod(F.xxhash64("member_id"), F.lit(FILES_PER_MONTH))
         (
@@ -83,10 +83,12 @@ def incremental_daily_sales(
             .parquet(target)
         )
         changed.withColumn("run", F.lit(run).cast("long")).write.mode("append").parquet(log)
-    return _read_or_empty(spark, target, TARGET_SCHEMA).select(*KEYS, "sales", "lines")
+    empty = _read_or_empty(spark, log, LOG_SCHEMA).groupBy("month").agg(F.max_by("n", "run").alias("n")).filter("n = 0")
+    current = _read_or_empty(spark, target, TARGET_SCHEMA).join(F.broadcast(empty), "month", "left_anti")
+    return current.select(*KEYS, "sales", "lines")
 
 
 def incremental_daily_sales_merge(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Member daily sales kept current by replacing the months that have new or changed lines."""
+    """Member daily sales kept current by replacing the months whose daily sales have changed."""
     folder = state_folder(spark, "incremental_daily_sales_merge", warehouse_dir)
     return incremental_daily_sales(spark, warehouse_dir, folder)

@@ -6,6 +6,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from rebuy.plans import repurchase, sales
 from rebuy.streaming import incremental
@@ -47,3 +48,25 @@ def test_late_lines_reach_every_result(spark, growing):
     days = spark.read.parquet(f"{folder}/dim_date.parquet")
     lines = spark.read.parquet(f"{folder}/fact_transline.parquet").filter("record_type = 1")
     assert sum(r[4] for r in before) < after.agg({"lines": "sum"}).first()[0] == lines.join(days, "date_id").count()
+
+
+def test_changed_members_and_equal_lines_reach_the_merge(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="rebuy-changing-", dir="/tmp")
+    source, changing = f"{data_root}/sf0.001", ("mx_members.parquet", "fact_transline.parquet")
+    members, lines = (spark.read.parquet(f"{source}/{name}") for name in changing)
+    sold = _rows(sales.member_daily_sales(spark, source).select("member_id").distinct())
+    late, moved = sold[0][0], sold[1][0]
+    twice = lines.unionByName(lines)  # every line was scanned twice
+    level = F.when(F.col("memberid") == moved, F.lit("moved")).otherwise(F.col("lv")).alias("lv")
+    versions = {
+        "first": (members.filter(F.col("memberid") != late), twice),
+        "members": (members.select(*(level if c == "lv" else c for c in members.columns)), twice),
+        "amounts": (members, twice.withColumn("transline_amount", (F.col("transline_amount") + 1).cast("decimal(18,2)"))),
+        "emptied": (members.filter(F.col("memberid") == late), lines),
+    }
+    for name, frames in versions.items():
+        shutil.copytree(source, f"{folder}/{name}", ignore=lambda _, names: [n for n in names if n in changing])
+        for file, frame in zip(changing, frames, strict=True):
+            frame.coalesce(1).write.parquet(f"{folder}/{name}/{file}")
+        merged = incremental.incremental_daily_sales(spark, f"{folder}/{name}", f"{folder}/state")
+        assert _rows(merged) == _rows(sales.member_daily_sales(spark, f"{folder}/{name}")), name
