@@ -158,8 +158,13 @@ def _document_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa
 def _signature_blocks(
     batches: Iterator[pa.RecordBatch], words: int, percent: int, tasks: int
 ) -> Iterator[pa.RecordBatch]:
-    """Signatures by shuffle partition, packed into few rows."""
+    """Signatures by shuffle partition, packed into few rows.
+
+    A task sends those of equal sets once, so that copies of a text do not pile up where
+    their signatures meet.
+    """
     bands = SizeBands(percent)
+    seen: set[int] = set()
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def packed() -> pa.RecordBatch:
@@ -184,7 +189,13 @@ def _signature_blocks(
     for batch in batches:
         for _, _, data, offsets in text_slices(batch.column(0)):
             shingles, begins = shingle_sets(data, offsets, words)
-            keys = set_keys(shingles, begins)
+            keys, sizes = set_keys(shingles, begins), np.diff(begins)
+            new = np.zeros(len(keys), dtype=bool)
+            new[np.unique(keys, return_index=True)[1]] = True
+            new &= np.fromiter((key not in seen for key in keys.tolist()), bool, len(keys))
+            seen.update(keys[new].tolist())
+            shingles, keys = shingles[np.repeat(new, sizes)], keys[new]
+            begins = np.concatenate(([0], np.cumsum(sizes[new])))
             for values, owners in signatures(shingles, begins, bands):
                 if len(values):
                     held.append((values, keys[owners]))

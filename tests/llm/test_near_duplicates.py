@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from rebuy.llm.near_duplicates import near_duplicates
+from rebuy.llm.near_duplicates import _signature_blocks, near_duplicates
 from tests.llm.test_word_hashes import plain_words
 
 SCHEMA = "text string, doc_id long, set_key string, task int"
@@ -53,3 +54,13 @@ def test_groups_match_all_pairs(spark, block_sets):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_copies_send_their_signatures_once():
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "ab"]
+
+    def sent(rows: list[str | None]) -> int:
+        batches = (pa.RecordBatch.from_arrays([pa.array(rows[i : i + 7], pa.string())], ["text"]) for i in range(0, len(rows), 7))
+        return sum(len(s) for b in _signature_blocks(batches, 5, 80, 8) for s in b.column("signatures").to_pylist())
+
+    assert sent([*texts, None] * 20) == sent(texts) > 0
