@@ -2,8 +2,8 @@
 
 The lexicon (words, and stems that stand for any word they begin) is learnt from
 labelled documents and held as a trie.  A Levenshtein automaton walks the trie with each
-distinct word, so terms one edit away (two swapped letters count as one) are found too.  Terms inside quotation marks or
-next to words of reporting count as quoted.  A logistic regression weighs exact,
+distinct word, so terms one edit away (two swapped letters count as one) are found too.  Terms inside a quotation, or
+between words of reporting, count as quoted.  A logistic regression weighs exact,
 misspelled and quoted terms.
 """
 
@@ -18,12 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.llm.corpus import corpus_table, documents, fold
+from rebuy.llm.corpus import corpus_table, documents, fold, stored
 
 #: Labelled documents used for learning, at most.
 LABELLED_DOCUMENTS = 20_000
-LEXICON_TERMS = 2_000
 #: A term must occur in this share of toxic documents (and in four at least), and in hardly any others.
+#: So there are at most fifty times as many terms as a toxic document has words and stems.
 LEAST_TOXIC, LEAST_SHARE = 0.02, 0.95
 STEMS = (4, 5, 6)
 #: Terms shorter than this must be spelled right.
@@ -31,9 +31,11 @@ MISSPELLED_FROM = 5
 CONTEXT_CHARS = 60
 REMEMBERED_WORDS = 1_000_000
 WORD = re.compile(r"[^\W_]+")
-QUOTING = re.compile(
-    r"[\"“”«»„]|\b(?:said|says|called|quote|quoted|word|term|slur|insult|reported|wrote|gesagt|sagte|dit|dijo)\b"
+REPORTING = re.compile(
+    r"\b(?:said|says|called|quote|quoted|word|term|slur|insult|reported|wrote|gesagt|sagte|dit|dijo)\b"
 )
+#: An opening mark has no letter or digit before it, a closing one none after it.
+QUOTATION = re.compile(r"(?<!\w)(?:\"[^\"\n]*\"|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»)(?!\w)")
 
 
 @dataclass
@@ -108,12 +110,17 @@ def term_features(text: str | None, lexicon: Lexicon, known: dict[str, int | Non
     hits = {word: known[word] for word in words if known[word] is not None}
     exact = misspelled = quoted = 0
     if hits:
+        quotations = QUOTATION.finditer(lowered)
+        quotation = next(quotations, None)
         for found in WORD.finditer(lowered):
             distance = hits.get(found[0])
             if distance is not None:
+                while quotation and quotation.end() <= found.start():
+                    quotation = next(quotations, None)
+                inside = quotation is not None and quotation.start() < found.start()
                 before = lowered[max(0, found.start() - CONTEXT_CHARS) : found.start()]
                 after = lowered[found.end() : found.end() + CONTEXT_CHARS]
-                if QUOTING.search(before) and QUOTING.search(after):
+                if inside or REPORTING.search(before) and REPORTING.search(after):
                     quoted += 1
                 elif distance:
                     misspelled += 1
@@ -145,7 +152,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         F.sum("toxic").alias("toxic"), F.count("*").alias("n")
     )
     telling = counts.filter((F.col("toxic") >= max(4, LEAST_TOXIC * toxic)) & (F.col("toxic") >= LEAST_SHARE * F.col("n")))
-    terms = [r["term"] for r in telling.orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS).collect()]
+    terms = [r["term"] for r in telling.collect()]
     stems = {t[:-1] for t in terms if t.endswith("*")}
     whole = {t for t in terms if not t.endswith("*")}
     # A stem that only ever stood for one known word adds nothing but risk.
@@ -173,10 +180,15 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def learn_toxicity(labelled: DataFrame, most: int = LABELLED_DOCUMENTS) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``most`` rows, chosen by a hash of ``doc_id``."""
-    ids = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = labelled.filter("toxic in (0, 1)").join(F.broadcast(ids), "doc_id").select("text", F.col("toxic").cast("long"))
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> ToxicityModel:
+    """Learn from the texts of at most ``most`` labelled documents, chosen by a hash of ``doc_id``.
+
+    ``labels`` has ``doc_id`` and ``toxic``; only 0 and 1 count.  The chosen labels are few
+    enough to be sent to the texts, so that no text moves but theirs.
+    """
+    chosen = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
     lexicon = learn_lexicon(sample)
     found = sample.mapInPandas(
         lambda x: _features(x, lexicon), "toxic long, exact double, misspelled double, quoted double"
@@ -189,8 +201,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score each document's whole text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null or empty
-    text has no terms and gets the score of such a text.  Repeated rows give repeated
-    rows.  Returns ``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5).
+    text has no terms and gets the score of such a text.  Texts of any length are read
+    whole.  Repeated rows give repeated rows, an empty table none.  Returns ``doc_id``,
+    ``score`` (0 to 1) and ``predicted`` (1 from 0.5).
     """
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         lambda x: _features(x, model.lexicon), "doc_id long, exact double, misspelled double, quoted double"
@@ -203,7 +216,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def document_toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Toxicity of all documents, learnt from four fifths of the labelled ones."""
     docs = documents(spark, corpus_dir)
-    labels = corpus_table(spark, corpus_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").filter(fold(F.col("doc_id"), 5) != 0)
-    scored = score_toxicity(docs, learn_toxicity(labelled))
+    labels = corpus_table(spark, corpus_dir, "labels").filter(fold(F.col("doc_id"), 5) != 0)
+    scored = score_toxicity(docs, learn_toxicity(docs, labels))
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", "predicted")
