@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -28,8 +29,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 NEARLY_FULL = 4
 ITEMS_PER_TASK = 16_000
 #: Contractions, letters, digits, other characters and blanks: what byte-level BPE never merges across.
+#: A run of blanks is a word without its last one, unless the text ends there.
 WORD_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
+#: Runs of blanks too long for the pattern's way of giving back the last one.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}+")
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -37,8 +42,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def byte_encoder(path: str) -> tiktoken.Encoding:
     """The encoder of a byte-level BPE tokenizer file, as fast on new words as on known ones.
 
-    Gives the ids that the ``tokenizers`` library gives for the file, with the names of
-    special tokens taken as ordinary text.
+    Gives the ids that the ``tokenizers`` library gives for the file.
     """
     with open(path, encoding="utf-8") as file:
         tokenizer = json.load(file)
@@ -46,9 +50,16 @@ def byte_encoder(path: str) -> tiktoken.Encoding:
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = (byte for byte in range(256) if byte not in printable)
     letters = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-    special = {token["content"] for token in tokenizer["added_tokens"]}
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     ranks = {bytes(map(letters.__getitem__, k)): i for k, i in tokenizer["model"]["vocab"].items() if k not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text of any length."""
+    cuts = [blanks.end() - 1 for blanks in LONG_BLANKS.finditer(text) if blanks.end() < len(text)]
+    parts = (text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)], strict=True))
+    return np.concatenate([encoder.encode_to_numpy(part, allowed_special="all") for part in parts])
 
 
 def _pieces(frames: Iterator[pd.DataFrame], tokenizer: str, capacity: int, end: int) -> Iterator[pd.DataFrame]:
@@ -56,7 +67,7 @@ def _pieces(frames: Iterator[pd.DataFrame], tokenizer: str, capacity: int, end:
     for frame in frames:
         rows = []
         for doc_id, text in zip(frame["doc_id"], frame["text"].fillna(""), strict=True):
-            ids = np.append(encoder.encode_to_numpy(text, disallowed_special=()), end).astype("<u4")
+            ids = np.append(token_ids(encoder, text), end).astype("<u4")
             start = 0
             for piece in range(-(-len(ids) // capacity)):
                 length = (len(ids) % capacity or capacity) if piece == 0 else capacity
@@ -148,7 +159,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: in
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null or empty
-    text is its end token alone.  ``tokenizer`` is a tokenizer file that every worker
+    text is its end token alone; texts of any length are packed whole.  ``tokenizer`` is a tokenizer file that every worker
     can read (by default the one in the folder that TOKENIZER_DIR names).  An empty
     table gives no rows.
     """

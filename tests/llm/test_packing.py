@@ -8,10 +8,11 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rebuy.llm.packing import TOKENIZER_FILE, byte_encoder, packed_sequences
+from rebuy.llm.packing import TOKENIZER_FILE, byte_encoder, packed_sequences, token_ids
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
 SCHEMA = "text string, doc_id long, item string, length string"
@@ -21,9 +22,7 @@ SCHEMA = "text string, doc_id long, item string, length string"
 def plain_tokenizer():
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(PATH)
 
 
 def plain_ids(text: str) -> list[int]:
@@ -34,16 +33,26 @@ def test_encoder_gives_the_ids_of_the_tokenizer_file():
     encoder = byte_encoder(PATH)
 
     @settings(max_examples=200, deadline=None)
-    @given(st.text(alphabet="ab'sé9 \n\t \0²<|>.", max_size=25))
+    @given(st.lists(st.sampled_from([*"ab'sé9 \n\t \0²<|>.", "<|endoftext|>"]), max_size=25).map("".join))
     def check(text):
-        assert encoder.encode_ordinary(text) == plain_ids(text)
+        assert token_ids(encoder, text).tolist() == plain_ids(text)
 
     check()
 
 
+@pytest.mark.parametrize("unit", [" ", "\n", "\t ", "\u3000", "a", "é", "1", "."])
+def test_very_long_runs(unit):
+    encoder = byte_encoder(PATH)
+    for length in (998, 999, 1000, 1001, 5000):
+        for text in (unit * length + "a", f"b{unit * length}\x1c.", f"{unit * length}\n", f"a{unit * length} <|endoftext|>{unit * length} 1"):
+            assert token_ids(encoder, text).tolist() == plain_ids(text)
+    text = f"a{unit * 3_000_000}b"
+    assert encoder.decode(token_ids(encoder, text).tolist()) == text
+
+
 def test_packed_sequences(spark):
     rng = random.Random(5)
-    texts = [None, "", " ", "<|endoftext|>", "word " * 5000, *(" ".join(["some text"] * rng.randrange(1, 700)) for _ in range(300))]
+    texts = [None, "", " ", "<|endoftext|>", "word " * 5000, " " * 3_000_000 + "x", *(" ".join(["some text"] * rng.randrange(1, 700)) for _ in range(300))]
     rows = packed_sequences(spark.createDataFrame([(t, i, "a", "b") for i, t in enumerate(texts)], SCHEMA), PATH).collect()
     used, pieces = {}, {}
     for r in rows:
