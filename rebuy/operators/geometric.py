@@ -2,9 +2,9 @@
 
 A member who has not yet returned comes back on any given day with the same
 chance ``p``.  Per segment ``p`` is the censored maximum-likelihood estimate
-``sum(purchase) / sum(duration)``.  Days are counted as failures before the
-first success, so "back by day x" is ``x - 1`` failures.  ``p = 0`` gives
-NULL results; ``p = 1`` returns on day 1.
+``sum(purchase) / sum(duration)``.  ``x`` counts the days without a return
+before it, so a return on the very next day has ``x = 0``.  ``p = 0`` gives
+NULL results.
 """
 
 from __future__ import annotations
@@ -29,16 +29,16 @@ def _points(rates: DataFrame, values: Sequence, name: str, dtype: str) -> DataFr
 
 
 def geometric_cdf(rates: DataFrame, days: Sequence[int]) -> DataFrame:
-    """Chance of having returned by day ``x``: ``1 - (1 - p)^x``."""
+    """Chance of a return after at most ``x`` days without one: ``1 - (1 - p)^(x + 1)``."""
     out = _points(rates, days, "day", "int")
-    prob = F.when(F.col("p") > 0, 1.0 - F.pow(1.0 - F.col("p"), F.col("day")))
+    prob = F.when(F.col("p") > 0, 1.0 - F.pow(1.0 - F.col("p"), F.col("day") + 1))
     return out.withColumn("prob", prob)
 
 
 def geometric_pmf(rates: DataFrame, days: Sequence[int]) -> DataFrame:
-    """Chance of the first return on exactly day ``x``: ``p (1 - p)^(x - 1)``."""
+    """Chance of a return after exactly ``x`` days without one: ``p (1 - p)^x``."""
     out = _points(rates, days, "day", "int")
-    prob = F.when(F.col("p") > 0, F.col("p") * F.pow(1.0 - F.col("p"), F.col("day") - 1))
+    prob = F.when(F.col("p") > 0, F.col("p") * F.pow(1.0 - F.col("p"), F.col("day")))
     return out.withColumn("prob", prob)
 
 

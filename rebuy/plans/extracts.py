@@ -27,14 +27,13 @@ from rebuy.operators.skew import HOT_SHARE, balanced_join, hot_keys
 from rebuy.operators.union import RETAIL_COLUMNS, conform_pharmacy, union_lines
 from rebuy.plans.common import PROFILED
 from rebuy.session import output_path, write_table
-from rebuy.sources.schemas import MEMBER_TARGETING
-from rebuy.sources.warehouse import Warehouse, read_table
+from rebuy.sources.warehouse import Source, Warehouse
 
 FISCAL_2022_ON = CalendarSpec(min_finyear=2022)
 FISCAL_WEEKS = CalendarSpec(min_finyear=2022, promo_weeks=(9, 37))
 
 
-def conform_pharmacy_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def conform_pharmacy_lines(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Pharmacy lines padded to the retail line shape, repeats kept."""
     return conform_pharmacy(Warehouse(spark, warehouse_dir).fact_ph_transline)
 
@@ -61,7 +60,7 @@ def _member_sales_lines(wh: Warehouse, distinct: bool) -> DataFrame:
     )
 
 
-def all_lines_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def all_lines_sales(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Retail and pharmacy lines from fiscal 2022 as ``(member_id, trs_date, sales)``, identical lines merged.
 
     Written as the member sales table.
@@ -70,12 +69,12 @@ def all_lines_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return write_table(out, output_path(spark, "all_lines_sales"))
 
 
-def union_all_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def union_all_lines(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Retail and pharmacy lines from fiscal 2022 with line of business, repeats kept."""
     return _member_sales_lines(Warehouse(spark, warehouse_dir), distinct=False)
 
 
-def wine_category_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def wine_category_lines(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Wine-shop sale lines of premium 750 ml wine with their categories as stored."""
     wh = Warehouse(spark, warehouse_dir)
     lines = filter_lines(wh.fact_transline, LineSpec(lob_ids=(WINE_SHOP,)))
@@ -92,7 +91,7 @@ def wine_category_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     )
 
 
-def profiled_member_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def profiled_member_lines(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Sale lines of members with a profile, with loyalty level and employee flag as stored."""
     wh = Warehouse(spark, warehouse_dir)
     lines = filter_lines(wh.fact_transline, LineSpec())
@@ -120,7 +119,7 @@ def profiled_member_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     )
 
 
-def fiscal_week_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def fiscal_week_lines(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Sale lines from fiscal 2022 in promo weeks 9-37, with calendar columns."""
     wh = Warehouse(spark, warehouse_dir)
     cal = calendar(wh.dim_date, FISCAL_WEEKS)
@@ -138,7 +137,7 @@ def number_map(hist: DataFrame) -> DataFrame:
     return hist.select("member_id", number.alias("membership_number"), number.isNotNull().alias("valid"))
 
 
-def member_number_map(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def member_number_map(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Every member version with its normalised number; unusable versions are quarantined.
 
     Writes the mapping and the quarantine (versions without a valid number,
@@ -169,7 +168,7 @@ def line_reasons(wh: Warehouse) -> DataFrame:
     return tagged.withColumn("reason", reason).drop("_day", "_valid")
 
 
-def late_line_quarantine(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def late_line_quarantine(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Receipt lines that cannot feed the repurchase jobs, with the reason.
 
     Both the quarantine and the clean lines are written; the quarantine is
@@ -186,15 +185,14 @@ def late_line_quarantine(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def targeting_features(wh: Warehouse) -> DataFrame:
     """The member feature file with its leading row index dropped."""
-    table = read_table(wh.spark, wh.path("member_targeting"), MEMBER_TARGETING, "member_targeting", wh.fmt)
-    return table.drop("row_idx")
+    return wh.member_targeting.drop("row_idx")
 
 
-def targeting_features_load(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def targeting_features_load(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Load member features with the declared schema, one typed row per file row."""
     return targeting_features(Warehouse(spark, warehouse_dir))
 
 
-def cluster_labels(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def cluster_labels(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Distinct marketing cluster labels in the feature file (NULL is a label if present)."""
     return Warehouse(spark, warehouse_dir).member_targeting.select("Cluster").distinct()

@@ -69,7 +69,7 @@ from rebuy.plans.common import (
     selection_visits,
 )
 from rebuy.session import output_path, write_table
-from rebuy.sources.warehouse import Warehouse
+from rebuy.sources.warehouse import Source, Warehouse
 
 FUEL_HORIZONS = (1, 7, 31, 200, 300)
 ONLINE_HORIZONS = (1, 7, 31, 300)
@@ -141,35 +141,35 @@ def online_durations(wh: Warehouse, days: CalendarSpec = ONLINE_CURVE_DAYS) -> D
 # ---- jobs ----------------------------------------------------------------
 
 
-def first_two_visits(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def first_two_visits(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Each food member's earliest two distinct purchase days, numbered 1 and 2."""
     kept = _first_visits(food_visits(Warehouse(spark, warehouse_dir)))
     return kept.select("member_id", "trs_date", F.col("visit_no").cast("int"))
 
 
-def visit_gap(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def visit_gap(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Days between each food member's first and second purchase day (0 if none)."""
     kept = _first_visits(food_visits(Warehouse(spark, warehouse_dir)))
     return _visit_gap(kept).select("member_id", F.col("gap").cast("int"))
 
 
-def repurchase_durations(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def repurchase_durations(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Food durations censored at the global span of the kept visit days."""
     return food_durations(Warehouse(spark, warehouse_dir))
 
 
-def repurchase_durations_follow_up(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def repurchase_durations_follow_up(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Food durations censored at each member's own follow-up."""
     return food_durations(Warehouse(spark, warehouse_dir), censoring="follow_up")
 
 
-def observation_bounds(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def observation_bounds(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Earliest and latest kept food visit day and their span."""
     kept = _first_visits(food_visits(Warehouse(spark, warehouse_dir)))
     return _observation_bounds(kept).select("start_date", "end_date", F.col("span_days").cast("int"))
 
 
-def food_repurchase_curve(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def food_repurchase_curve(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """The full food Kaplan-Meier curve with band and repurchase probability, written as a table."""
     curve = with_repurchase_prob(food_curve(Warehouse(spark, warehouse_dir)))
     return write_table(curve, output_path(spark, "food_repurchase_curve"))
@@ -177,7 +177,7 @@ def food_repurchase_curve(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def food_repurchase_horizons(
     spark: SparkSession,
-    warehouse_dir: str,
+    warehouse_dir: Source,
     horizons: Sequence[int] = FOOD_HORIZONS,
     lines: LineSpec = FOOD_LINES,
     days: CalendarSpec = FOOD_DAYS,
@@ -190,25 +190,25 @@ def food_repurchase_horizons(
     return write_table(out, output_path(spark, "food_repurchase_horizons"))
 
 
-def survival_at_horizons(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def survival_at_horizons(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """The food curve at 1, 7, 31, 360 and 2000 days, extended past the last duration."""
     return survival_at(food_curve(Warehouse(spark, warehouse_dir)), EXTENDED_HORIZONS, extend=True)
 
 
-def curve_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def curve_points(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Plot-ready step intervals of the food curve."""
     out = _curve_points(food_curve(Warehouse(spark, warehouse_dir)))
     return out.select("time_from", "time_to", "survival", "lower", "upper", "n_censor", "repurchase_prob")
 
 
-def curve_grid(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def curve_grid(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """The food curve every 30 days from 0 to 720."""
     return _curve_grid(food_curve(Warehouse(spark, warehouse_dir)), step=30, until=720)
 
 
 def fuel_repurchase_horizons(
     spark: SparkSession,
-    warehouse_dir: str,
+    warehouse_dir: Source,
     horizons: Sequence[int] = FUEL_HORIZONS,
     days: CalendarSpec = FUEL_WINDOW,
 ) -> DataFrame:
@@ -219,7 +219,7 @@ def fuel_repurchase_horizons(
 
 def wine_repurchase_horizons(
     spark: SparkSession,
-    warehouse_dir: str,
+    warehouse_dir: Source,
     horizons: Sequence[int] = FUEL_HORIZONS,
     days: CalendarSpec = FUEL_WINDOW,
 ) -> DataFrame:
@@ -229,7 +229,7 @@ def wine_repurchase_horizons(
 
 def online_cohort_repurchase_horizons(
     spark: SparkSession,
-    warehouse_dir: str,
+    warehouse_dir: Source,
     horizons: Sequence[int] = ONLINE_HORIZONS,
     days: CalendarSpec = ONLINE_CURVE_DAYS,
 ) -> DataFrame:
@@ -237,12 +237,12 @@ def online_cohort_repurchase_horizons(
     return survival_at(kaplan_meier(online_durations(Warehouse(spark, warehouse_dir), days)), horizons)
 
 
-def lob_durations_per_stratum(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def lob_durations_per_stratum(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Online cohort durations computed inside each line of business separately."""
     return lob_durations(Warehouse(spark, warehouse_dir), per_stratum=True)
 
 
-def lob_curves(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def lob_curves(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Kaplan-Meier curve per line of business for the online cohort."""
     return kaplan_meier(lob_durations(Warehouse(spark, warehouse_dir)), by=("lob_id",))
 
@@ -256,18 +256,18 @@ def lob_horizons(wh: Warehouse) -> DataFrame:
     return horizons.join(members, "lob_id")
 
 
-def lob_repurchase_horizons(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def lob_repurchase_horizons(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Per line of business: survival at 1, 7, 31 and 360 days and member count."""
     return lob_horizons(Warehouse(spark, warehouse_dir))
 
 
-def distinct_members_by_lob(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def distinct_members_by_lob(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Exact distinct members per line of business in the online cohort's durations."""
     durations = lob_durations(Warehouse(spark, warehouse_dir))
     return durations.groupBy("lob_id").agg(F.count_distinct("member_id").alias("members"))
 
 
-def lv_repurchase_horizons(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def lv_repurchase_horizons(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Fuel repurchase survival per loyalty level at 1, 7, 31, 200 and 300 days."""
     wh = Warehouse(spark, warehouse_dir)
     levels = wh.mx_members.select(F.col("memberid").alias("member_id"), normalised_level("lv").alias("lv"))
@@ -286,7 +286,7 @@ def curve_selections(wh: Warehouse) -> dict[str, Selection]:
     }
 
 
-def days_to_repurchase(spark: SparkSession, warehouse_dir: str, share: float = 0.75) -> DataFrame:
+def days_to_repurchase(spark: SparkSession, warehouse_dir: Source, share: float = 0.75) -> DataFrame:
     """First day by which ``share`` have bought again, for the food, fuel, wine and online curves.
 
     The four curves' visits come from one scan of the lines, each line tagged
@@ -302,7 +302,7 @@ def days_to_repurchase(spark: SparkSession, warehouse_dir: str, share: float = 0
     return names.join(days, "curve", "left").select("curve", F.col("day").cast("int"))
 
 
-def first_online_food_cohort(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def first_online_food_cohort(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Non-employees whose first online food sale falls in 2021-10-31 to 2022-11-01 midnight."""
     return online_food_cohort(Warehouse(spark, warehouse_dir))
 
@@ -313,27 +313,27 @@ def _points(curve: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def fuel_curve_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def fuel_curve_points(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Plot-ready step intervals of the fuel repurchase curve."""
     return _points(kaplan_meier(fuel_durations(Warehouse(spark, warehouse_dir))))
 
 
-def wine_curve_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def wine_curve_points(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Plot-ready step intervals of the premium 750 ml wine repurchase curve."""
     return _points(kaplan_meier(wine_durations(Warehouse(spark, warehouse_dir))))
 
 
-def online_curve_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def online_curve_points(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Plot-ready step intervals of the online cohort's repurchase curve."""
     return _points(kaplan_meier(online_durations(Warehouse(spark, warehouse_dir))))
 
 
-def lob_curve_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def lob_curve_points(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Plot-ready step intervals of the online cohort's curve per line of business."""
     return _points(kaplan_meier(lob_durations(Warehouse(spark, warehouse_dir)), by=("lob_id",)), by=("lob_id",))
 
 
-def member_repurchase_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def member_repurchase_profile(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """One row per food member: first and second purchase day, duration, outcome and loyalty level.
 
     The member-level table behind the food curve, for analysts who attach
@@ -350,7 +350,7 @@ def member_repurchase_profile(spark: SparkSession, warehouse_dir: str) -> DataFr
     )
 
 
-def weekly_repurchase_curves(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def weekly_repurchase_curves(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Food repurchase curves per promo week of the member's first purchase.
 
     Durations use the same global censoring span as the food curve, so the
@@ -384,7 +384,7 @@ def all_lines_visits(wh: Warehouse) -> DataFrame:
     return visits.withColumnRenamed("date", "trs_date")
 
 
-def all_lines_repurchase_horizons(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def all_lines_repurchase_horizons(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Repurchase survival over retail and pharmacy visits together at 1, 7, 31 and 360 days.
 
     The household view: a member counts as back when they buy anything again,

@@ -38,7 +38,7 @@ from rebuy.plans.common import (
 )
 from rebuy.session import output_path
 from rebuy.sources.files import CSV_OPTIONS, csv_sink
-from rebuy.sources.warehouse import Warehouse
+from rebuy.sources.warehouse import Source, Warehouse
 
 KPI_DAYS = CalendarSpec(start=date(2021, 10, 1), end=date(2022, 11, 1))
 TRAILING_YEAR_START = date(2022, 11, 1)
@@ -51,12 +51,12 @@ def _avg(col: str):
     return F.avg(F.col(col).cast("double"))
 
 
-def member_daily_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def member_daily_sales(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Daily sales per line of business, profiled member, loyalty level and day."""
     return daily_sales(Warehouse(spark, warehouse_dir))
 
 
-def transaction_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def transaction_sales(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Online food and wine basket values per member, promo week and receipt."""
     return baskets(Warehouse(spark, warehouse_dir))
 
@@ -69,12 +69,12 @@ def yearly_trips(basket_rows: DataFrame) -> DataFrame:
     )
 
 
-def member_yearly_trips(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def member_yearly_trips(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Trips and spend per line of business, member and promo year (online baskets)."""
     return yearly_trips(baskets(Warehouse(spark, warehouse_dir)))
 
 
-def member_loyalty(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def member_loyalty(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Food baskets from promo year 2021 per member: count and mean value."""
     wh = Warehouse(spark, warehouse_dir)
     rows = baskets(wh, LineSpec(lob_ids=(FOOD,), online=True), CalendarSpec(min_promoyear=2021))
@@ -122,12 +122,12 @@ def segment_figures(basket_rows: DataFrame) -> DataFrame:
     )
 
 
-def segment_means(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def segment_means(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Unweighted trip, basket and spend means per line of business and promo year, and overall."""
     return segment_figures(baskets(Warehouse(spark, warehouse_dir)))
 
 
-def online_cohort_kpis(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def online_cohort_kpis(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """The online cohort's mean trips, basket and spend and member count per line and promo year."""
     wh = Warehouse(spark, warehouse_dir)
     rows = in_cohort(baskets(wh, days=KPI_DAYS), online_food_cohort(wh))
@@ -142,7 +142,7 @@ def online_cohort_kpis(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return members.join(basket_means, keys).select(*keys, "mean_trips", "mean_basket", "mean_spend", "members")
 
 
-def net_sales_members(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def net_sales_members(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """(line, member) pairs with positive or negative net sales over the fuel window."""
     daily = daily_sales(Warehouse(spark, warehouse_dir), days=FUEL_WINDOW)
     net = daily.groupBy("lob_id", "member_id").agg(F.sum("sales").cast("decimal(38,2)").alias("net"))
@@ -150,7 +150,7 @@ def net_sales_members(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return net.select("*", sign.alias("sign")).filter(F.col("sign").isNotNull())
 
 
-def visit_days(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def visit_days(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Fuel visit days in the fuel window with the number of daily-sales rows behind each."""
     daily = daily_sales(
         Warehouse(spark, warehouse_dir), LineSpec(lob_ids=(FUEL,), positive_only=True), FUEL_WINDOW
@@ -158,7 +158,7 @@ def visit_days(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return daily.groupBy("member_id", "trs_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def trailing_year_value(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def trailing_year_value(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Spend and daily-row count per line and member since 2022-11-01, numbers above 1000."""
     daily = daily_sales(
         Warehouse(spark, warehouse_dir),
@@ -186,12 +186,12 @@ def category_member_totals(wh: Warehouse, members: MemberSpec) -> DataFrame:
     )
 
 
-def category_member_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def category_member_sales(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Premium wine sales per promo year, member and minor category, all members."""
     return category_member_totals(Warehouse(spark, warehouse_dir), MemberSpec(exclude=()))
 
 
-def category_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def category_sales(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Premium wine sales per promo year and minor category, re-aggregated from member totals."""
     totals = category_member_totals(Warehouse(spark, warehouse_dir), MemberSpec(exclude=()))
     return totals.groupBy("promoyear", "minor_cat_desc").agg(
@@ -202,7 +202,7 @@ def category_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 NON_MEMBER_SCHEMA = "row_idx int, promoyear int, minor_cat_desc string, sales decimal(28,2)"
 
 
-def non_member_category_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def non_member_category_sales(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Shared accounts' premium wine sales by promo year and minor category, written as CSV.
 
     The report carries a leading 1-based row index; the job returns the
@@ -220,7 +220,7 @@ def non_member_category_sales(spark: SparkSession, warehouse_dir: str) -> DataFr
     return back.drop("row_idx")
 
 
-def approx_members_by_lob_month(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def approx_members_by_lob_month(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Approximate distinct members per line of business and month (HyperLogLog, 1% target error).
 
     The sketch merges partial results, so no shuffle by member is needed.
@@ -235,7 +235,7 @@ def approx_members_by_lob_month(spark: SparkSession, warehouse_dir: str) -> Data
     )
 
 
-def approx_basket_quantiles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def approx_basket_quantiles(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Approximate median and 90th percentile of basket value per line of business.
 
     A basket is a (lob_id, transaction_code) with the sum of its sale lines;
@@ -255,7 +255,7 @@ def approx_basket_quantiles(spark: SparkSession, warehouse_dir: str) -> DataFram
     )
 
 
-def monthly_cohort_retention(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def monthly_cohort_retention(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Share of each first-purchase month's members active in each later month."""
     wh = Warehouse(spark, warehouse_dir)
     facts = filter_lines(wh.fact_transline, LineSpec())

@@ -72,6 +72,16 @@ MEMBER_TARGETING = _schema(
     ("Segment", T.StringType()),
 )
 
+MEMBER_TARGETING_HIST = _schema(
+    ("snapshot_id", T.LongType()),
+    ("MemberID", T.LongType()),
+    ("snapshot_date", T.DateType()),
+    ("TotalQ", T.IntegerType()),
+    ("TotalScore", T.DoubleType()),
+    ("Cluster", T.IntegerType()),
+    ("Freqs", T.IntegerType()),
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "fact_transline": FACT_TRANSLINE,
     "fact_ph_transline": FACT_PH_TRANSLINE,
@@ -80,4 +90,5 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "mx_members": MX_MEMBERS,
     "dim_item": DIM_ITEM,
     "member_targeting": MEMBER_TARGETING,
+    "member_targeting_hist": MEMBER_TARGETING_HIST,
 }

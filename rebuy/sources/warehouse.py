@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rebuy.sources.catalog import CatalogTables
 from rebuy.sources.schemas import TABLE_SCHEMAS
 
+#: Where jobs read a warehouse: a folder of Parquet tables, or tables of a catalog.
+Source = str | CatalogTables
+
 
 class MissingColumnError(ValueError):
     """A table lacks a declared column, or stores it with another type."""
@@ -44,35 +48,37 @@ def read_table(
 ) -> DataFrame:
     """Read ``path`` with the declared ``schema`` after checking the stored one.
 
-    Only the footer is read for the check.  The returned DataFrame projects the
-    declared columns in declared order, so unknown extra columns are pruned at
-    the scan.
+    Only the footer is read for the check.
     """
-    stored = spark.read.format(fmt).load(path)
+    return declared_columns(spark.read.format(fmt).load(path), schema, name)
+
+
+def declared_columns(stored: DataFrame, schema: T.StructType, name: str) -> DataFrame:
+    """The declared columns in declared order, so that unknown ones are pruned at the scan."""
     check_columns(stored.schema, schema, name)
     return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Warehouse:
-    """The retail star schema below one folder, ``<root>/<table>.parquet``.
+    """The retail star schema: ``<source>/<table>.parquet``, or tables of a catalog.
 
-    Tables are read on first use, so a job touches only the files it needs.
+    Tables are read on first use, so a job touches only those that it needs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source: Source, fmt: str = "parquet"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.source = source.rstrip("/") if isinstance(source, str) else source
         self.fmt = fmt
         self._tables: dict[str, DataFrame] = {}
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}.{self.fmt}"
-
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(
-                self.spark, self.path(name), TABLE_SCHEMAS[name], name, self.fmt
-            )
+            schema = TABLE_SCHEMAS[name]
+            if isinstance(self.source, CatalogTables):
+                stored = self.spark.table(self.source.identifier(self.spark, name))
+                self._tables[name] = declared_columns(stored, schema, name)
+            else:
+                self._tables[name] = read_table(self.spark, f"{self.source}/{name}.{self.fmt}", schema, name, self.fmt)
         return self._tables[name]
 
     @property
@@ -102,3 +108,7 @@ class Warehouse:
     @property
     def member_targeting(self) -> DataFrame:
         return self.table("member_targeting")
+
+    @property
+    def member_targeting_hist(self) -> DataFrame:
+        return self.table("member_targeting_hist")

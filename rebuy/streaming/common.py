@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from rebuy.session import shared_folder
+from rebuy.sources.catalog import CatalogTables
 from rebuy.sources.schemas import TABLE_SCHEMAS
+from rebuy.sources.warehouse import Source
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -20,26 +22,39 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.exists(location) and store.getFileStatus(location).isDirectory()
 
 
+def table_location(spark: SparkSession, identifier: str) -> str:
+    """Where the catalog says that a table's files are."""
+    described = spark.sql(f"DESCRIBE FORMATTED {identifier}").filter("col_name = 'Location'")
+    return described.first()["data_type"].rstrip("/")
+
+
 def stream_table(
-    spark: SparkSession, warehouse_dir: str, name: str, files_per_trigger: int | None = None
+    spark: SparkSession, warehouse_dir: Source, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read warehouse table ``name`` as a stream of new files, with its declared schema.
 
     A table stored as a folder of part files is streamed as that folder.  One stored as
-    a single file is read by streaming the root folder filtered to that file name.
+    a single file, in a folder or in the catalog, is read by streaming the folder around it
+    filtered to that file name.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if isinstance(warehouse_dir, CatalogTables):
+        place = table_location(spark, warehouse_dir.identifier(spark, name))
+        if is_folder(spark, place):
+            return reader.parquet(place)
+        folder, _, file = place.rpartition("/")
+        return reader.option("pathGlobFilter", file).parquet(folder)
     root = warehouse_dir.rstrip("/")
     if is_folder(spark, f"{root}/{name}.parquet"):
         return reader.parquet(f"{root}/{name}.parquet")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def state_folder(spark: SparkSession, job: str, source: str) -> str:
+def state_folder(spark: SparkSession, job: str, source: Source) -> str:
     """A stable folder per job and source, so a rerun resumes from its checkpoint."""
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    tag = hashlib.sha1(str(source).rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/rebuy-state/{job}/{tag}"
 
 

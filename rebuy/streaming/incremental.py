@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from rebuy.operators.lines import LineSpec, MemberSpec
 from rebuy.plans.common import daily_sales
 from rebuy.session import output_path, write_table
-from rebuy.sources.warehouse import Warehouse
+from rebuy.sources.warehouse import Source, Warehouse
 from rebuy.streaming.common import state_folder
 
 KEYS = ["lob_id", "member_id", "lv", "trs_date"]
@@ -57,7 +57,7 @@ def month_fingerprints(rows: DataFrame) -> DataFrame:
 
 
 def incremental_daily_sales(
-    spark: SparkSession, warehouse_dir: str, folder: str, members: MemberSpec = MemberSpec(require_profile=True)
+    spark: SparkSession, warehouse_dir: Source, folder: str, members: MemberSpec = MemberSpec(require_profile=True)
 ) -> DataFrame:
     """Replace the months of ``folder/target`` whose daily sales have changed and return the table."""
     wh = Warehouse(spark, warehouse_dir)
@@ -88,7 +88,7 @@ def incremental_daily_sales(
     return current.select(*KEYS, "sales", "lines")
 
 
-def incremental_daily_sales_merge(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def incremental_daily_sales_merge(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Member daily sales kept current by replacing the months whose daily sales have changed."""
     folder = state_folder(spark, "incremental_daily_sales_merge", warehouse_dir)
     return incremental_daily_sales(spark, warehouse_dir, folder)

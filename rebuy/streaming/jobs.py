@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 from rebuy.operators.durations import first_visits, repurchase_durations
 from rebuy.operators.lines import FOOD, LineSpec, MemberSpec, calendar, filter_lines, member_numbers, member_profiles
 from rebuy.plans.common import FOOD_DAYS, FOOD_LINES, FOOD_MEMBERS
-from rebuy.sources.warehouse import Warehouse
+from rebuy.sources.warehouse import Source, Warehouse
 from rebuy.streaming.common import read_updates, reduce_new_files, state_folder, stream_table
 
 
-def streaming_first_purchase(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def streaming_first_purchase(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Each non-employee's first online food purchase time, maintained from streamed lines."""
     wh = Warehouse(spark, warehouse_dir)
     days = wh.dim_date.select("date_id")
@@ -45,7 +45,7 @@ def streaming_first_purchase(spark: SparkSession, warehouse_dir: str) -> DataFra
     return updates.groupBy("member_id").agg(F.min("first_purchase").alias("first_purchase"))
 
 
-def streaming_daily_lob_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def streaming_daily_lob_sales(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Daily sales and line counts per line of business and store from streamed sale lines."""
     days = Warehouse(spark, warehouse_dir).dim_date.select("date_id", "date")
     keys = ["lob_id", "store_id", "date"]
@@ -73,7 +73,7 @@ def streaming_daily_lob_sales(spark: SparkSession, warehouse_dir: str) -> DataFr
     )
 
 
-def streaming_repurchase_durations(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def streaming_repurchase_durations(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Food repurchase durations maintained from streamed lines.
 
     Each batch keeps at most two days per member.  Reading the table finds the two

@@ -16,6 +16,7 @@ WAREHOUSE_TABLES = (
     "mx_members",
     "dim_item",
     "member_targeting",
+    "member_targeting_hist",
 )
 
 
