@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,24 +49,31 @@ def _logrank(observed: pd.Series, expected: pd.Series, covariance: pd.Series) ->
     return pd.DataFrame(rows, columns=["statistic", "df", "p_value"]).astype({"df": "int32"})
 
 
-def _compared(risk: DataFrame, curves: Sequence[str], curve: str) -> DataFrame:
-    """One row of observed and expected events and their covariances, in the order of ``curves``."""
-    def own(name: str, count: str):
-        return F.coalesce(F.sum(F.when(F.col(curve) == name, F.col(count))), F.lit(0))
+def _compared(risk: DataFrame, comparisons: Mapping[str, Sequence[str]], curve: str) -> DataFrame:
+    """Per comparison: observed and expected events and their covariances, in the order of its curves."""
+    own = [
+        F.when(F.col(curve).isin(*curves), F.struct(
+            F.lit(comparison).alias("comparison"), F.array(*map(F.lit, curves)).alias("curves"),
+            F.array_position(F.array(*map(F.lit, curves)), F.col(curve)).alias("place"),
+        ))
+        for comparison, curves in comparisons.items()
+    ]
+    risk = risk.withColumn("own", F.explode(F.array_compact(F.array(*own)))).select("own.*", "time", "n_at", "n_event")
+    k = range(max(map(len, comparisons.values())))
 
-    k = range(len(curves))
-    days = risk.filter(F.col(curve).isin(*curves)).groupBy("time").agg(
-        *[own(name, "n_at").alias(f"at{i}") for i, name in enumerate(curves)],
-        *[own(name, "n_event").alias(f"event{i}") for i, name in enumerate(curves)],
-    )
-    # Days are bounded by the observed window, so one ordered pass over them is small.
-    later = Window.orderBy(F.desc("time"))
-    days = days.select(*[F.sum(f"at{i}").over(later).cast("double").alias(f"n{i}") for i in k], *[f"at{i}" for i in k], *[f"event{i}" for i in k])
-    n, d = sum(F.col(f"n{i}") for i in k), sum(F.col(f"event{i}") for i in k)
-    days = days.withColumns({"n": n, "d": d.cast("double")})
+    def placed(count: str, i: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("place") == i + 1, F.col(count))), F.lit(0))
+
+    days = risk.groupBy("comparison", "curves", "time").agg(
+        *[placed("n_at", i).alias(f"at{i}") for i in k], *[placed("n_event", i).alias(f"event{i}") for i in k]
+    )
+    # The days of the observed window bound the rows of a comparison.
+    later = Window.partitionBy("comparison").orderBy(F.desc("time"))
+    days = days.withColumns({f"n{i}": F.sum(f"at{i}").over(later).cast("double") for i in k})
+    days = days.withColumns({"n": sum(F.col(f"n{i}") for i in k), "d": sum(F.col(f"event{i}") for i in k).cast("double")})
     spread = F.when(F.col("n") > 1, F.col("d") * (F.col("n") - F.col("d")) / (F.col("n") - 1)).otherwise(0.0)
     share = [F.col(f"n{i}") / F.col("n") for i in k]
-    return days.agg(
+    return days.groupBy("comparison", "curves").agg(
         F.array(*[F.sum(f"at{i}") for i in k]).alias("members"),
         F.array(*[F.sum(f"event{i}") for i in k]).alias("observed"),
         F.array(*[F.sum(F.col("d") * share[i]) for i in k]).alias("expected"),
@@ -84,14 +90,10 @@ def logrank_test(durations: DataFrame, comparisons: Mapping[str, Sequence[str]],
     ``statistic``, degrees of freedom ``df`` and ``p_value``.  Statistic and p-value are NULL
     where the curves have no returns to compare.
     """
-    risk = risk_table(durations, [curve])
-    rows = []
     for comparison, curves in comparisons.items():
         if len(set(curves)) < 2:
             raise ValueError(f"{comparison}: a comparison needs two curves or more")
-        names = F.array(*map(F.lit, curves))
-        rows.append(_compared(risk, curves, curve).select(F.lit(comparison).alias("comparison"), names.alias("curves"), "*"))
-    tested = reduce(DataFrame.unionByName, rows).filter(F.col("members")[0].isNotNull())
+    tested = _compared(risk_table(durations, [curve]), comparisons, curve)
     tested = tested.withColumn("test", _logrank(F.col("observed").cast("array<double>"), "expected", "covariance"))
     each = F.explode(F.arrays_zip(F.col("curves").alias("curve"), "members", "observed", "expected")).alias("own")
     return tested.select("comparison", each, "test.*").filter("own.members > 0").select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -73,12 +73,10 @@ def reduce_new_files(lines: DataFrame, reduce: Callable[[DataFrame], DataFrame],
     query.trigger(availableNow=True).start().awaitTermination()
 
 
-def read_updates(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All written micro-batch updates with their ``batch_id``; empty if none yet."""
+def read_updates(spark: SparkSession, folder: str, columns: Mapping[str, T.DataType]) -> DataFrame:
+    """All written micro-batches of ``folder`` together; empty if there are none yet."""
+    schema = T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
     try:
-        return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(
-            folder
-        )
+        return spark.read.schema(schema).parquet(f"{folder}/updates").select(*columns)
     except AnalysisException:
-        empty = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-        return spark.createDataFrame([], empty)
+        return spark.createDataFrame([], schema)

@@ -1,9 +1,9 @@
 """Streaming jobs over receipt lines.
 
-Each micro-batch is reduced by itself: to a member's first online food purchase, to the
-sales of a line of business and store per day, or to a member's two earliest visit days.
-Reading the result combines the batches in the same way, so late lines and restarts give
-what one pass over all lines would give.
+Each micro-batch is reduced by itself, on the keys that its lines carry: to the first
+purchase time, the sales or the presence of a member version or store per trading day.
+Members and days are looked up when the result is read.  So lines count however late they
+come, and also when their member or day is added later than they are.
 """
 
 from __future__ import annotations
@@ -12,63 +12,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rebuy.operators.durations import first_visits, repurchase_durations
-from rebuy.operators.lines import FOOD, LineSpec, MemberSpec, calendar, filter_lines, member_numbers, member_profiles
+from rebuy.operators.durations import repurchase_durations
+from rebuy.operators.lines import (
+    FOOD,
+    LineSpec,
+    MemberSpec,
+    calendar,
+    filter_lines,
+    first_time,
+    member_numbers,
+    member_profiles,
+    rollup_to_members,
+)
 from rebuy.plans.common import FOOD_DAYS, FOOD_LINES, FOOD_MEMBERS
 from rebuy.sources.warehouse import Source, Warehouse
 from rebuy.streaming.common import read_updates, reduce_new_files, state_folder, stream_table
 
+LONG = T.LongType()
+
 
 def streaming_first_purchase(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Each non-employee's first online food purchase time, maintained from streamed lines."""
-    wh = Warehouse(spark, warehouse_dir)
-    days = wh.dim_date.select("date_id")
-    numbers = member_numbers(wh.dim_member_hist)
-    profiles = member_profiles(wh.mx_members, MemberSpec(exclude=(), non_employee=True))
-
-    def firsts(lines: DataFrame) -> DataFrame:
-        # One row per surrogate key and day goes into the joins, however many lines it has.
-        times = lines.groupBy("member_id", "date_id").agg(F.min("transline_datetime").alias("first_purchase"))
-        mapped = times.join(F.broadcast(days), "date_id").join(numbers, "member_id")
-        mapped = mapped.join(profiles, F.col("membership_number") == F.col("memberid"))
-        return mapped.groupBy(F.col("membership_number").alias("member_id")).agg(
-            F.min("first_purchase").alias("first_purchase")
-        )
-
+    keys = ["member_id", "date_id"]
     lines = filter_lines(stream_table(spark, warehouse_dir, "fact_transline"), LineSpec(lob_ids=(FOOD,), online=True))
     folder = state_folder(spark, "streaming_first_purchase", warehouse_dir)
-    reduce_new_files(lines, firsts, folder)
-    schema = T.StructType(
-        [T.StructField("member_id", T.LongType()), T.StructField("first_purchase", T.TimestampNTZType())]
-    )
-    updates = read_updates(spark, folder + "/updates", schema)
-    return updates.groupBy("member_id").agg(F.min("first_purchase").alias("first_purchase"))
+    reduce_new_files(lines, lambda batch: batch.groupBy(keys).agg(F.min("transline_datetime").alias("transline_datetime")), folder)
+    updates = read_updates(spark, folder, {"member_id": LONG, "date_id": LONG, "transline_datetime": T.TimestampNTZType()})
+
+    wh = Warehouse(spark, warehouse_dir)
+    profiles = member_profiles(wh.mx_members, MemberSpec(exclude=(), non_employee=True))
+    numbers = member_numbers(wh.dim_member_hist)
+    firsts = rollup_to_members(updates, wh.dim_date, numbers, date_cols=(), measures=(first_time(),), profiles=profiles)
+    return firsts.select("member_id", F.col("first_time").alias("first_purchase"))
 
 
 def streaming_daily_lob_sales(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Daily sales and line counts per line of business and store from streamed sale lines."""
-    days = Warehouse(spark, warehouse_dir).dim_date.select("date_id", "date")
-    keys = ["lob_id", "store_id", "date"]
+    keys = ["lob_id", "store_id", "date_id"]
 
-    def sums(lines: DataFrame) -> DataFrame:
-        return lines.join(F.broadcast(days), "date_id").groupBy(*keys).agg(
-            F.sum("transline_amount").alias("sales"), F.count(F.lit(1)).alias("lines")
-        )
+    def sums(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(keys).agg(F.sum("transline_amount").alias("sales"), F.count(F.lit(1)).alias("lines"))
 
     lines = filter_lines(stream_table(spark, warehouse_dir, "fact_transline"), LineSpec())
     folder = state_folder(spark, "streaming_daily_lob_sales", warehouse_dir)
     reduce_new_files(lines, sums, folder)
-    schema = T.StructType(
-        [
-            T.StructField("lob_id", T.IntegerType()),
-            T.StructField("store_id", T.LongType()),
-            T.StructField("date", T.DateType()),
-            T.StructField("sales", T.DecimalType(28, 2)),
-            T.StructField("lines", T.LongType()),
-        ]
+    updates = read_updates(
+        spark, folder, {"lob_id": T.IntegerType(), "store_id": LONG, "date_id": LONG, "sales": T.DecimalType(28, 2), "lines": LONG}
     )
-    updates = read_updates(spark, folder + "/updates", schema)
-    return updates.groupBy(*keys).agg(
+    days = Warehouse(spark, warehouse_dir).dim_date.select("date_id", "date")
+    return updates.join(F.broadcast(days), "date_id").groupBy("lob_id", "store_id", "date").agg(
         F.sum("sales").cast("decimal(28,2)").alias("sales"), F.sum("lines").alias("lines")
     )
 
@@ -76,21 +68,15 @@ def streaming_daily_lob_sales(spark: SparkSession, warehouse_dir: Source) -> Dat
 def streaming_repurchase_durations(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Food repurchase durations maintained from streamed lines.
 
-    Each batch keeps at most two days per member.  Reading the table finds the two
-    earliest over all batches and applies the global censoring span.
+    Each batch keeps the days on which its member versions bought.  Reading the table finds
+    each member's two earliest ones and applies the global censoring span.
     """
-    wh = Warehouse(spark, warehouse_dir)
-    days = calendar(wh.dim_date, FOOD_DAYS).select("date_id", F.col("date").alias("trs_date"))
-    numbers = member_numbers(wh.dim_member_hist, FOOD_MEMBERS)
-
-    def earliest(lines: DataFrame) -> DataFrame:
-        visits = lines.select("member_id", "date_id").distinct().join(F.broadcast(days), "date_id")
-        visits = visits.join(numbers, "member_id").select(F.col("membership_number").alias("member_id"), "trs_date")
-        return first_visits(visits.distinct()).select("member_id", "trs_date")
-
     lines = filter_lines(stream_table(spark, warehouse_dir, "fact_transline"), FOOD_LINES)
     folder = state_folder(spark, "streaming_repurchase_durations", warehouse_dir)
-    reduce_new_files(lines, earliest, folder)
-    schema = T.StructType([T.StructField("member_id", T.LongType()), T.StructField("trs_date", T.DateType())])
-    updates = read_updates(spark, folder + "/updates", schema)
-    return repurchase_durations(updates.select("member_id", "trs_date").distinct())
+    reduce_new_files(lines, lambda batch: batch.select("member_id", "date_id").distinct(), folder)
+    updates = read_updates(spark, folder, {"member_id": LONG, "date_id": LONG})
+
+    wh = Warehouse(spark, warehouse_dir)
+    numbers = member_numbers(wh.dim_member_hist, FOOD_MEMBERS)
+    visits = rollup_to_members(updates, calendar(wh.dim_date, FOOD_DAYS), numbers, by_member=True)
+    return repurchase_durations(visits.withColumnRenamed("date", "trs_date"))
