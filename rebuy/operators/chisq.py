@@ -56,13 +56,6 @@ def chi2_sf(x: float | None, k: int | None) -> float | None:
     return None if log_p is None else math.exp(log_p)
 
 
-def adjusted_p(p: float | None, m: int) -> float | None:
-    """Chance that at least one of ``m`` independent tests is this extreme: ``1 - (1 - p)^m``."""
-    if p is None:
-        return None
-    return -math.expm1(m * math.log1p(-p)) if p < 1 else 1.0
-
-
 @F.pandas_udf(T.DoubleType())
 def chi2_sf_column(stat: pd.Series, df: pd.Series) -> pd.Series:
     """Vectorised ``chi2_sf`` for a small statistics table."""
@@ -71,3 +64,10 @@ def chi2_sf_column(stat: pd.Series, df: pd.Series) -> pd.Series:
         for s, d in zip(stat, df)
     ]
     return pd.Series(out, dtype="float64")
+
+
+@F.pandas_udf(T.DoubleType())
+def chi2_logsf_column(stat: pd.Series, df: pd.Series) -> pd.Series:
+    """Vectorised ``chi2_logsf`` for a small statistics table."""
+    out = [None if pd.isna(s) or pd.isna(d) else chi2_logsf(float(s), int(d)) for s, d in zip(stat, df)]
+    return pd.Series(out, dtype="float64")

@@ -42,8 +42,12 @@ def kaplan_meier(durations: DataFrame, by: Sequence[str] = (), z: float = Z95) -
 
     ``durations`` needs ``duration`` and ``purchase`` (1 event, 0 censored).
     """
+    return curve_of(risk_table(durations, by), by, z)
+
+
+def curve_of(table: DataFrame, by: Sequence[str] = (), z: float = Z95) -> DataFrame:
+    """The curve of a ``risk_table``."""
     by = list(by)
-    table = risk_table(durations, by)
     # Both frames share one ordering, so a single sort per stratum serves them.
     ordered = Window.partitionBy(*by).orderBy("time")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -29,13 +29,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the shared folder when only the conf names it."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_folder(spark) + "/checkpoints")
-
-
 def output_path(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of job ``name`` below the shared folder."""
     return f"{shared_folder(spark)}/rebuy-output/{name}/{run_id or uuid.uuid4().hex}"
