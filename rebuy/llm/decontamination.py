@@ -84,6 +84,13 @@ def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return edits, row[end][1], end
 
 
+def _entries(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All index entries from each ``low`` to its ``high``, after the numbers of their ranges."""
+    count = np.maximum(high - low, 0)
+    own = np.repeat(np.arange(len(low)), count)
+    return own, np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+
+
 class ItemIndex:
     """Word seeds and walk keys of a bounded set of benchmark items."""
 
@@ -98,16 +105,26 @@ class ItemIndex:
                     self.ids.append(items[first + i][0])
                     self.words.append(own)
         self.sizes = np.array([len(w) for w in self.words], dtype=np.int64)
-        seeds = [gram_hashes(w, SEED_WORDS) for w in self.words]
-        lengths = [len(s) for s in seeds]
-        seed = np.concatenate(seeds) if seeds else np.zeros(0, np.uint64)
-        place = np.concatenate([np.arange(n) for n in lengths]) if seeds else np.zeros(0, np.int64)
-        size = np.repeat(self.sizes, lengths)
-        order = np.lexsort((size, place, seed))
-        self.seed, self.place, self.size = seed[order], place[order], size[order]
-        self.item = np.repeat(np.arange(len(lengths)), lengths)[order]
+        self.seeds = [gram_hashes(w, SEED_WORDS) for w in self.words]
+        lengths = np.array([len(s) for s in self.seeds], dtype=np.int64)
+        seed = np.concatenate([np.zeros(0, np.uint64), *self.seeds])
+        item = np.repeat(np.arange(len(lengths)), lengths)
+        place = np.arange(len(seed)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.known, rank, shared = np.unique(seed, return_inverse=True, return_counts=True)
         self.flags = np.zeros(1 << 22, dtype=bool)
-        self.flags[self.seed >> np.uint64(42)] = True
+        self.flags[self.known >> np.uint64(42)] = True
+        # Items of one size that share a seed at one place share its window too.
+        size = self.sizes[item]
+        walked = size <= WALKED_WORDS
+        self.window = np.unique(np.stack([rank[walked], place[walked], size[walked]], axis=1), axis=0)
+        # The allowed edits leave one of so many seeds: the rarest ones meet the fewest other items.
+        order = np.lexsort((place, shared[rank], item))
+        chosen = order[np.arange(len(seed)) - np.repeat(np.cumsum(lengths) - lengths, lengths) <= SEED_WORDS * (size // WORDS_PER_EDIT)]
+        chosen = chosen[np.lexsort((size[chosen], rank[chosen]))]
+        self.rare_item, self.rare_place = item[chosen], place[chosen]
+        self.rare_window = np.unique(np.stack([rank[chosen], size[chosen]], axis=1)[size[chosen] <= WALKED_WORDS], axis=0)
+        self.longest = int(self.sizes.max(initial=0)) + 1
+        self.rare = rank[chosen] * self.longest + size[chosen]
         keys, owners = [], []
         for n in np.unique(self.sizes[self.sizes <= WALKED_WORDS]).tolist():
             mine = np.flatnonzero(self.sizes == n)
@@ -122,24 +139,48 @@ class ItemIndex:
         """Starts and sizes of the windows that a seed aligns with an item; starts and items to compare without one."""
         grams = gram_hashes(words, SEED_WORDS)
         at = np.flatnonzero(self.flags[grams >> np.uint64(42)])
-        low, high = (np.searchsorted(self.seed, grams[at], side) for side in ("left", "right"))
-        at, low, count = at[high > low], low[high > low], (high - low)[high > low]
-        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        start, size, seen = np.repeat(at, count) - self.place[entry], self.size[entry], np.repeat(at, count)
-        text = np.searchsorted(begins, seen, side="right") - 1
+        rank = np.searchsorted(self.known, grams[at])
+        same = self.known[np.minimum(rank, len(self.known) - 1)] == grams[at] if len(self.known) else np.zeros(len(at), bool)
+        at, rank = at[same], rank[same]
+        text = np.searchsorted(begins, at, side="right") - 1
+        length = begins[text + 1] - begins[text]
+
+        own, entry = _entries(*(np.searchsorted(self.window[:, 0], rank, side) for side in ("left", "right")))
+        size = self.window[entry, 2]
         # A window that reaches over the text's edge is moved inside.
-        start = np.maximum(np.minimum(start, begins[text + 1] - size), begins[text])
-        inside = start + size <= begins[text + 1]
-        walked = inside & (size <= WALKED_WORDS)
-        windows = np.unique(np.stack([start[walked], size[walked]], axis=1), axis=0)
-        other = np.flatnonzero(~walked & (begins[text + 1] - begins[text] >= size - size // WORDS_PER_EDIT))
-        start, size, item, place = start[other], size[other], self.item[entry[other]], self.place[entry[other]]
-        shared = np.unique(np.stack([text[other] * len(self.sizes) + item, place], axis=1), axis=0)[:, 0]
-        pairs, runs = np.unique(shared, return_counts=True)
-        runs = runs[np.searchsorted(pairs, text[other] * len(self.sizes) + item)]
+        start = np.minimum(at[own] - self.window[entry, 1], begins[text[own] + 1] - size)
+        start = np.maximum(start, begins[text[own]])
+        inside = size <= length[own]
+        windows = np.unique(np.stack([start[inside], size[inside]], axis=1), axis=0)
+        # A window without a rare seed of its size nearby is out of reach.
+        hits, entry = _entries(*(np.searchsorted(self.rare_window[:, 0], rank, side) for side in ("left", "right")))
+        span = len(words) + 1
+        hits = np.sort(self.rare_window[entry, 1] * span + at[hits])
+        allowed = windows[:, 1] // WORDS_PER_EDIT
+        low = windows[:, 1] * span + np.maximum(windows[:, 0] - allowed, 0)
+        high = windows[:, 1] * span + np.minimum(windows.sum(axis=1) + allowed, span - 1)
+        windows = windows[np.searchsorted(hits, low) < np.searchsorted(hits, high)]
+
+        # Items that are longer than the text, or than walks are made for.
+        above = rank * self.longest + np.minimum(np.minimum(length, WALKED_WORDS), self.longest - 1)
+        own, entry = _entries(np.searchsorted(self.rare, above, "right"), np.searchsorted(self.rare, (rank + 1) * self.longest))
+        item = self.rare_item[entry]
+        fitting = length[own] >= self.sizes[item] - self.sizes[item] // WORDS_PER_EDIT
+        own, entry, item = own[fitting], entry[fitting], item[fitting]
+        others = []
+        pairs, which = np.unique(np.stack([text[own], item], axis=1), axis=0, return_inverse=True)
+        starts = np.maximum(np.minimum(at[own] - self.rare_place[entry], begins[text[own] + 1] - self.sizes[item]), begins[text[own]])
+        order = np.argsort(which, kind="stable")
+        for (t, i), mine in zip(pairs.tolist(), np.split(order, np.cumsum(np.bincount(which, minlength=len(pairs)))[:-1]), strict=len(pairs) > 0):
+            if self.may_match(i, grams[begins[t] : begins[t + 1]]):
+                others += [(s, i) for s in np.unique(starts[mine]).tolist()]
+        return windows, others
+
+    def may_match(self, item: int, grams: np.ndarray) -> bool:
+        """Whether as many of the item's runs of words are there as the allowed edits must leave."""
         # An edit changes at most so many of an item's runs as a run has words.
-        near = runs >= size - SEED_WORDS + 1 - SEED_WORDS * (size // WORDS_PER_EDIT)
-        return windows, [(s, i) for s, i in np.unique(np.stack([start[near], item[near]], axis=1), axis=0).tolist()]
+        least = len(self.seeds[item]) - SEED_WORDS * (int(self.sizes[item]) // WORDS_PER_EDIT)
+        return np.isin(self.seeds[item], grams).sum() >= least
 
     def candidates(self, words: np.ndarray, windows: np.ndarray) -> Iterator[tuple[int, int]]:
         """Window starts and items that share a key."""
@@ -171,6 +212,8 @@ def _leaks(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.R
                     continue
                 low = max(int(begins[text]), start - allowed)
                 stretch = words[low : min(int(begins[text + 1]), start + int(index.sizes[item]) + allowed)]
+                if not index.may_match(item, gram_hashes(stretch, SEED_WORDS)):
+                    continue
                 edits, a, b = best_match(index.words[item], stretch)
                 if edits <= allowed:
                     found = (edits, low + a - int(begins[text]), b - a)
@@ -186,8 +229,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``; other columns
     are ignored.  Words are compared without regard to A-Z's case.  Null texts and items of
-    fewer than three words match nothing; repeated documents give repeated rows.  Items are
-    sent to the workers in blocks of bounded size, each with its own pass over ``docs``.
+    fewer than three words match nothing; repeated documents give repeated rows, empty tables
+    none.  Texts of any length are searched whole.  Items are sent to the workers in blocks of bounded size, each with its own pass over ``docs``.
 
     Returns a row per document and item: where the item begins (in words, from 0), how many
     words it takes there, and the edits.  Documents without leaks have no row.

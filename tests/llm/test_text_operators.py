@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -108,6 +110,23 @@ def test_texts_shorter_than_an_item_are_compared():
     assert found == wanted
 
 
+def test_items_with_a_common_opening_take_little_memory():
+    rng = np.random.default_rng(7)
+    opening = "which of the following statements is true"
+    items = [(i, f"{opening} {' '.join(f'w{x}' for x in rng.integers(0, 9000, 10 + i % 40))}") for i in range(20_000)]
+    index = ItemIndex(items)
+    # A page of such questions, two of them items, and short texts that are only the opening.
+    page = " ".join(f"{opening} {' '.join(f'v{x}' for x in rng.integers(0, 9000, 30))}" for _ in range(200))
+    texts = [f"{page} {items[5][1]} {page} {items[77][1].replace('w', 'W', 3)}", *[f"{opening} or not"] * 500]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    found = [row for b in _leaks(iter([batch]), index) for row in b.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(r["doc_id"], r["item_id"], r["edits"]) for r in found] == [(0, 5, 0), (0, 77, 0)]
+    assert peak < 200 << 20
+
+
 def test_long_items_are_found_with_all_allowed_edits():
     rng = np.random.default_rng(4)
     words = [f"w{x}" for x in rng.integers(0, 900, 300)]
