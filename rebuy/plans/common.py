@@ -49,6 +49,8 @@ FOOD_HORIZONS = (1, 7, 31, 360)
 FUEL_WINDOW = CalendarSpec(start=date(2022, 7, 31), end=date(2023, 8, 1))
 PROFILED = MemberSpec(require_profile=True)
 
+FEW_VERSIONS = 1000
+
 # First online food purchase window of the online cohort, both ends inclusive.
 COHORT_START = datetime(2021, 10, 31)
 COHORT_END = datetime(2022, 11, 1)
@@ -121,6 +123,20 @@ def daily_sales(
     )
 
 
+def without_excluded(wh: Warehouse, facts: DataFrame, members: MemberSpec) -> DataFrame:
+    """Drop the lines of excluded accounts in the scan, before anything moves.
+
+    Baskets of a busy shared account do not shrink before the first shuffle as its days do.
+    Excluded accounts have few versions; should they ever have more than ``FEW_VERSIONS``,
+    their lines only go later, when numbers are looked up.
+    """
+    if not members.exclude:
+        return facts
+    excluded = member_numbers(wh.dim_member_hist).filter(F.col("membership_number").isin(*members.exclude))
+    versions = [r["member_id"] for r in excluded.select("member_id").limit(FEW_VERSIONS + 1).collect()]
+    return facts.filter(~F.col("member_id").isin(versions)) if 0 < len(versions) <= FEW_VERSIONS else facts
+
+
 def baskets(
     wh: Warehouse,
     lines: LineSpec = LineSpec(lob_ids=(1, 2), online=True),
@@ -129,6 +145,7 @@ def baskets(
 ) -> DataFrame:
     """Basket value per ``(lob_id, member_id, promoyear, promoweek, transaction_code)``."""
     facts, cal = selected_lines(wh, lines, days)
+    facts = without_excluded(wh, facts, members)
     numbers = member_numbers(wh.dim_member_hist, members)
     out = rollup_to_members(
         facts,
