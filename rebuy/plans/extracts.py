@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.functions.members import member_number
+from rebuy.operators.clashes import clashing_receipts
 from rebuy.operators.lines import (
+    FOOD,
+    ORDINARY_MEMBER_FLOOR,
     PREMIUM_WINE,
     WINE_SHOP,
     CalendarSpec,
@@ -21,11 +24,15 @@ from rebuy.operators.lines import (
     category_items,
     date_id_bounds,
     filter_lines,
+    first_time,
     member_numbers,
+    rollup_to_members,
+    total_sales,
 )
 from rebuy.operators.skew import HOT_SHARE, balanced_join, hot_keys
+from rebuy.operators.snapshots import purchase_bands, yearly_figures
 from rebuy.operators.union import RETAIL_COLUMNS, conform_pharmacy, union_lines
-from rebuy.plans.common import PROFILED
+from rebuy.plans.common import PROFILED, selected_lines
 from rebuy.session import output_path, write_table
 from rebuy.sources.warehouse import Source, Warehouse
 
@@ -196,3 +203,43 @@ def targeting_features_load(spark: SparkSession, warehouse_dir: Source) -> DataF
 def cluster_labels(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Distinct marketing cluster labels in the feature file (NULL is a label if present)."""
     return Warehouse(spark, warehouse_dir).member_targeting.select("Cluster").distinct()
+
+
+def shared_card_numbers(spark: SparkSession, warehouse: Source, minutes: int = 10) -> DataFrame:
+    """Membership numbers that several shoppers use: receipts in different stores within ``minutes``.
+
+    Shows which numbers the jobs should leave out as shared accounts.  Only tills in stores
+    count.  Gives each such member's receipts, stores and clashing receipts, and when the
+    first of them was.
+    """
+    wh = Warehouse(spark, warehouse)
+    lines = filter_lines(wh.fact_transline, LineSpec(online=False))
+    receipts = rollup_to_members(
+        lines, None, member_numbers(wh.dim_member_hist), keys=("store_id", "transaction_code"), measures=(first_time(),)
+    ).withColumnRenamed("first_time", "time")
+    found = clashing_receipts(receipts, minutes)
+    clash = F.when(F.col("clashes"), F.col("time"))
+    # Per store first: the busiest number then has one row per store.
+    stores = found.groupBy("member_id", "store_id").agg(
+        F.count(F.lit(1)).alias("receipts"), F.count(clash).alias("clashes"), F.min(clash).alias("first_clash")
+    )
+    members = stores.groupBy("member_id").agg(
+        F.sum("receipts").alias("receipts"), F.count(F.lit(1)).alias("stores"),
+        F.sum("clashes").alias("clashes"), F.min("first_clash").alias("first_clash"),
+    )
+    return members.filter("clashes > 0")
+
+
+def monthly_targeting_features(spark: SparkSession, warehouse: Source) -> DataFrame:
+    """Targeting features made from food sales: a snapshot at the start of each month, from the year before it.
+
+    Written to the shared folder with a folder per snapshot, and read back.
+    """
+    wh = Warehouse(spark, warehouse)
+    lines, days = selected_lines(wh, LineSpec(lob_ids=(FOOD,)), CalendarSpec())
+    numbers = member_numbers(wh.dim_member_hist, MemberSpec(above=ORDINARY_MEMBER_FLOOR))
+    baskets = rollup_to_members(lines, days, numbers, keys=("transaction_code",), measures=(total_sales(),), by_member=True)
+    figures = purchase_bands(yearly_figures(baskets))
+    columns = ["snapshot_date", F.col("member_id").alias("MemberID"), "TotalQ", "TotalScore", "Freqs", "AvgBasket", "DaysSinceLast"]
+    written = write_table(figures.select(columns), output_path(spark, "monthly_targeting_features"), ("snapshot_date",))
+    return written.select("snapshot_date", "MemberID", "TotalQ", "TotalScore", "Freqs", "AvgBasket", "DaysSinceLast")
