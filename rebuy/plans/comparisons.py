@@ -9,8 +9,20 @@ from pyspark.sql import functions as F
 
 from rebuy.operators.durations import repurchase_durations
 from rebuy.operators.hazards import hazard_ratios
+from rebuy.operators.lines import (
+    FOOD,
+    ONLINE_CASHIER_FLOOR,
+    CalendarSpec,
+    LineSpec,
+    MemberSpec,
+    member_numbers,
+    member_profiles,
+    rollup_to_members,
+    total_sales,
+)
 from rebuy.operators.logrank import logrank_test
-from rebuy.plans.common import selection_visits
+from rebuy.operators.switching import month_number, monthly_spend, switch_effect
+from rebuy.plans.common import online_food_cohort, selected_lines, selection_visits
 from rebuy.plans.repurchase import curve_selections, food_durations
 from rebuy.session import output_path, write_table
 from rebuy.sources.warehouse import Source, Warehouse
@@ -48,3 +60,23 @@ def repurchase_hazard_ratios(
     known = wh.member_targeting.groupBy(F.col("MemberID").alias("member_id")).agg(first)
     rows = food_durations(wh).join(known, "member_id").select("duration", "purchase", *[f"f.{name}" for name in features])
     return hazard_ratios(write_table(rows, output_path(spark, "hazard_rows")), features)
+
+
+def online_switch_effect(spark: SparkSession, warehouse: Source, around: int = 6) -> DataFrame:
+    """Whether buying food online raises a store customer's spend or only moves it.
+
+    Monthly food spend in stores and online around the first online purchase, beside that
+    of members who shopped in stores before and in the same month and never online.
+    """
+    wh = Warehouse(spark, warehouse)
+    lines, days = selected_lines(wh, LineSpec(), CalendarSpec())
+    food, online = F.col("lob_id") == FOOD, F.col("cashier") > ONLINE_CASHIER_FLOOR
+    lines = lines.filter(food | online).withColumns({"food": food, "online": online})
+    days = days.withColumn("month", month_number("date"))
+    numbers = member_numbers(wh.dim_member_hist, MemberSpec())
+    sales = rollup_to_members(lines, days, numbers, keys=("food", "online"), date_cols=("month",), measures=(total_sales(),))
+    spend = write_table(monthly_spend(sales), output_path(spark, "monthly_spend"))
+    cohort = online_food_cohort(wh).select("member_id", month_number("first_purchase").alias("switch_month"))
+    cohort = write_table(cohort, output_path(spark, "online_switches"))
+    staff_free = member_profiles(wh.mx_members, MemberSpec(non_employee=True)).withColumnRenamed("memberid", "member_id")
+    return switch_effect(spend, cohort, staff_free, around)
