@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebuy.operators.drivers import return_drivers
 from rebuy.operators.durations import repurchase_durations
 from rebuy.operators.hazards import hazard_ratios
 from rebuy.operators.lines import (
@@ -22,12 +23,13 @@ from rebuy.operators.lines import (
 )
 from rebuy.operators.logrank import logrank_test
 from rebuy.operators.switching import month_number, monthly_spend, switch_effect
-from rebuy.plans.common import online_food_cohort, selected_lines, selection_visits
-from rebuy.plans.repurchase import curve_selections, food_durations
+from rebuy.plans.common import FOOD_DAYS, FOOD_LINES, FOOD_MEMBERS, online_food_cohort, selected_lines, selection_visits
+from rebuy.plans.repurchase import curve_selections, food_durations, food_visits
 from rebuy.session import output_path, write_table
 from rebuy.sources.warehouse import Source, Warehouse
 
 COMPARISONS = {"online_food": ("online", "food"), "all": ("food", "fuel", "wine", "online")}
+NO_ITEM = -1
 HAZARD_FEATURES = ("TotalScore", "Freqs", "AvgBasket", "DaysSinceLast")
 
 
@@ -80,3 +82,20 @@ def online_switch_effect(spark: SparkSession, warehouse: Source, around: int = 6
     cohort = write_table(cohort, output_path(spark, "online_switches"))
     staff_free = member_profiles(wh.mx_members, MemberSpec(non_employee=True)).withColumnRenamed("memberid", "member_id")
     return switch_effect(spend, cohort, staff_free, around)
+
+
+def first_basket_drivers(spark: SparkSession, warehouse: Source) -> DataFrame:
+    """Which items in a member's first food purchase go with coming back sooner or later.
+
+    Every item of the first day is tested against all members without it.
+    """
+    wh = Warehouse(spark, warehouse)
+    members = repurchase_durations(food_visits(wh), keep_days=True).drop("second_day")
+    members = write_table(members, output_path(spark, "first_purchases"))
+    lines, days = selected_lines(wh, FOOD_LINES, FOOD_DAYS)
+    # The first day's keys, one row per member version: all other lines drop out where they meet them.
+    versions = member_numbers(wh.dim_member_hist, FOOD_MEMBERS).withColumnsRenamed({"member_id": "version", "membership_number": "member_id"})
+    first = members.join(F.broadcast(days.select("date_id", F.col("date").alias("first_day"))), "first_day").join(versions, "member_id")
+    first = first.select(F.col("version").alias("member_id"), "date_id", F.col("member_id").alias("number"), "duration", "purchase")
+    items = lines.filter(F.col("item_id") != NO_ITEM).select("member_id", "date_id", "item_id").join(first, ["member_id", "date_id"])
+    return return_drivers(members, items.select("item_id", "number", "duration", "purchase").distinct())
