@@ -56,11 +56,14 @@ class Element:
     """A tag with its place in the page; text is kept as strings among the children."""
 
     __slots__ = (
-        "chars", "children", "density", "dropped", "headed", "link_chars", "link_tags", "named", "parent", "tag", "tags", "total"
+        "article", "chars", "children", "density", "depth", "dropped", "headed", "link_chars", "link_tags", "named", "parent", "tag", "tags", "total"
     )
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool, named: bool = False) -> None:
         self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
+        self.depth: int = parent.depth + 1 if parent else 0
+        #: The nearest article that it is or stands in.
+        self.article: Element | None = self if tag in ARTICLE else parent and parent.article
         #: Whether it is or holds a headline or an article.
         self.headed = tag == "h1" or tag in ARTICLE
         self.children: list[Element | str] = []
@@ -75,20 +78,29 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None, dropped=False)
         self.elements = [self.root]
+        #: Open elements below the root by tag, inner ones last, so that no tag walks up the page.
+        self.opened: dict[str, list[Element]] = {}
+
+    def _innermost(self, names: frozenset[str]) -> Element | None:
+        found = [self.opened[name][-1] for name in names if self.opened.get(name)]
+        return max(found, key=lambda node: node.depth, default=None)
 
     def _close(self, names: frozenset[str], stop: frozenset[str]) -> None:
-        node = self.open
-        while node.parent is not None and node.tag not in stop:
-            if node.tag in names:
-                self.open = node.parent
-                return
-            node = node.parent
+        """Close the innermost element of these names, unless one of ``stop`` is open inside it."""
+        node, border = self._innermost(names), self._innermost(stop)
+        if node is not None and (border is None or border.depth < node.depth):
+            self._leave(node)
+
+    def _leave(self, node: Element) -> None:
+        while self.open is not node.parent:
+            self.opened[self.open.tag].pop()
+            self.open = self.open.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
             return
         if self.open.tag == "head" and tag not in ("title", "style", "script", "noscript", "template", *VOID):
-            self.open = self.open.parent or self.root
+            self._leave(self.open)
         if tag in ENDS_PARAGRAPH:
             self._close(frozenset(["p"]), frozenset(["td", "th", "button", "table"]))
         if tag in SIBLINGS:
@@ -96,7 +108,7 @@ class PageParser(HTMLParser):
         given = dict(attrs)
         names = set(re.split(r"[^a-z0-9]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower()))
         inside = self.open.dropped
-        inside_article = self._inside_article()
+        inside_article = self.open.article is not None
         if inside_article:
             names.discard("header")
         page_header = tag == "header" and not inside_article
@@ -109,12 +121,7 @@ class PageParser(HTMLParser):
         self.elements.append(element)
         if tag not in VOID:
             self.open = element
-
-    def _inside_article(self) -> bool:
-        node: Element | None = self.open
-        while node is not None and node.tag not in ARTICLE:
-            node = node.parent
-        return node is not None
+            self.opened.setdefault(tag, []).append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):
@@ -170,6 +177,15 @@ def _path(node: Element | None) -> Iterator[Element]:
         node = node.parent
 
 
+def _below(elements: list[Element], tops: set[Element]) -> set[Element]:
+    """All elements that stand inside one of ``tops``."""
+    inside: set[Element] = set()
+    for node in elements:
+        if node.parent in tops or node.parent in inside:
+            inside.add(node)
+    return inside
+
+
 def _drop_furniture(elements: list[Element], core: Element, threshold: float) -> None:
     """Drop elements named like furniture, unless they hold the core, a headline or an article, or are dense.
 
@@ -177,12 +193,13 @@ def _drop_furniture(elements: list[Element], core: Element, threshold: float) ->
     does not, an element with most of the core's text is its layout, whatever its name.
     """
     around = set(_path(core))
+    inside = _below(elements, {core})
     marked = any(node.tag in ARTICLE and not node.dropped and node.chars for node in elements)
     for node in elements[1:]:
         node.dropped = node.dropped or node.parent.dropped
         if node.named and not (node.dropped or node.headed or node in around):
-            outside = marked and not any(n.tag in ARTICLE for n in _path(node))
-            layout = 2 * node.chars > core.chars and core in _path(node)
+            outside = marked and node.article is None
+            layout = 2 * node.chars > core.chars and node in inside
             node.dropped = outside or (not layout and node.density * NAMED_STANDING < threshold)
 
 
@@ -200,8 +217,8 @@ def _parts(elements: list[Element], threshold: float) -> set[Element]:
         peaks[node] for node in elements
         if node in peaks and node.tag not in INLINE and (node.density >= threshold or node.tag == "h1")
     }
-    parts = {next((n for n in _path(part) if n.tag in ARTICLE), part) for part in own}
-    return {part for part in parts if parts.isdisjoint(_path(part.parent))}
+    parts = {part.article or part for part in own}
+    return parts - _below(elements, parts)
 
 
 def _beside(children: list[Element | str], around: set[Element]) -> list[Element | str]:
@@ -212,7 +229,12 @@ def _beside(children: list[Element | str], around: set[Element]) -> list[Element
 
 def _blocks(top: Element, parts: set[Element], threshold: float) -> list[str]:
     """Text of each block of the parts below ``top`` in page order."""
-    around = {node for part in parts for node in _path(part.parent)}
+    around: set[Element] = set()
+    for part in parts:
+        node = part.parent
+        while node is not None and node not in around:
+            around.add(node)
+            node = node.parent
     held = around | parts
     blocks: list[list[str]] = [[]]
     stack: list[Element | str | None] = [top]
@@ -256,8 +278,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of each page.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  A null
-    or empty page has an empty text.  Repeated rows give repeated rows.  Returns
-    ``page_id``, ``url``, ``text`` and ``n_chars``.
+    or empty page has an empty text.  Pages of any length and depth are read whole, in time
+    that grows with their length.  Repeated rows give repeated rows, an empty table none.
+    Returns ``page_id``, ``url``, ``text`` and ``n_chars``.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     return pages.mapInPandas(_extracted, "page_id long, url string, text string, n_chars long")

@@ -14,6 +14,11 @@ from rebuy.llm.neighbours import MET, TREES, PrefixForest
 from rebuy.llm.toxicity import Lexicon, learn_lexicon
 
 
+def test_deeply_nested_page():
+    # A hundred thousand open elements; walking up the page at each tag would take hours.
+    assert main_text("<div>" * 100_000 + "<p>One</p><p>Two" + "</div>" * 100_000) == "One\nTwo"
+
+
 def test_main_text():
     page = (
         "<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div class='ad'>Buy this now</div>"
