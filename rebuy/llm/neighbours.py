@@ -3,8 +3,11 @@
 Every tree hashes vectors to long bit strings and keeps them sorted.  A query goes down
 each tree to the longest prefix that it shares with any vector, then up all trees at
 once, one bit at a time, until it has met enough candidates.  The stated queries meet
-all vectors in blocks: each block has its own forest, so a task holds a bounded number
-of vectors and queries.
+all vectors in blocks, so a task holds a bounded number of vectors and queries.
+
+Hashes know directions only, while a long vector can have the larger inner product.  So a
+block has one forest per band of lengths, longest first, and a query skips the bands whose
+vectors are too short to beat what it has found.
 """
 
 from __future__ import annotations
@@ -22,12 +25,14 @@ BITS = 24
 #: Places met in all trees, as a share of a block's vectors.  Vectors without any
 #: structure need this many for a recall of 0.9; clustered ones need far fewer.
 MET = 0.85
+#: The longest vector of a band is at most this many times as long as the shortest.
+BAND = 1.15
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 
 
 class PrefixForest:
-    """Sorted hash strings of one block of vectors."""
+    """Sorted hash strings of vectors of similar length."""
 
     def __init__(self, vectors: np.ndarray, seed: int = 11) -> None:
         rng = np.random.default_rng(seed)
@@ -67,6 +72,40 @@ class PrefixForest:
         return found
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Logarithms of the vectors' lengths; squares of very large numbers would overflow."""
+    largest = np.abs(vectors).max(axis=1)
+    return np.log(largest) + np.log(np.linalg.norm(vectors / largest[:, None], axis=1))
+
+
+def _nearest(
+    base: np.ndarray, base_ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, neighbours: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Ids and scores of each query's best candidates, best first."""
+    best = [(np.zeros(0, dtype=np.int64), np.zeros(0))] * len(queries)
+    least = np.full(len(queries), -np.inf)
+    lengths, own = _lengths(base), _lengths(queries)
+    bands = np.floor((lengths.max() - lengths) / np.log(BAND)).astype(np.int64)
+    for band in np.unique(bands):
+        rows = np.flatnonzero(bands == band)
+        # A little more than the largest possible product, for rounding.
+        active = np.flatnonzero(least <= np.exp(own + lengths[rows].max() + 1e-9))
+        if not len(active):
+            continue
+        unit = base[rows] / np.exp(lengths[rows])[:, None]
+        wanted = min(len(rows) * TREES, max(int(MET * len(rows)), 20 * neighbours))
+        asked = queries[active] / np.exp(own[active])[:, None]
+        for q, near in zip(active, PrefixForest(unit).candidates(asked, wanted), strict=True):
+            near = rows[near]
+            near = near[base_ids[near] != query_ids[q]]
+            ids, scores = np.append(best[q][0], base_ids[near]), np.append(best[q][1], base[near] @ queries[q])
+            order = np.lexsort((ids, -scores))[:neighbours]
+            best[q] = ids[order], scores[order]
+            if len(order) == neighbours:
+                least[q] = scores[order[-1]]
+    return best
+
+
 def _search(table: pa.Table, neighbours: int) -> pa.Table:
     """Best candidates of each query among one block's vectors."""
     rows: list[tuple[np.ndarray, ...]] = []
@@ -75,15 +114,9 @@ def _search(table: pa.Table, neighbours: int) -> pa.Table:
         flat = table.column("vector").combine_chunks()
         flat = flat.flatten() if isinstance(flat, pa.ListArray) else pa.concat_arrays([c.flatten() for c in flat.chunks])
         vectors = flat.to_numpy().reshape(len(ids), -1)
-        base, base_ids = vectors[~is_query], ids[~is_query]
-        queries, query_ids = vectors[is_query], ids[is_query]
-        if len(base) and len(queries):
-            wanted = min(len(base) * TREES, max(int(MET * len(base)), 20 * neighbours))
-            for query, query_id, near in zip(queries, query_ids, PrefixForest(base).candidates(queries, wanted), strict=True):
-                near = near[base_ids[near] != query_id]
-                scores = base[near] @ query
-                best = np.lexsort((base_ids[near], -scores))[:neighbours]
-                rows.append((np.full(len(best), query_id), base_ids[near][best], scores[best]))
+        if is_query.any() and not is_query.all():
+            found = _nearest(vectors[~is_query], ids[~is_query], vectors[is_query], ids[is_query], neighbours)
+            rows = [(np.full(len(near), q), near, scores) for q, (near, scores) in zip(ids[is_query], found, strict=True)]
     columns = [np.concatenate(x) for x in zip(*rows, strict=True)] if rows else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
     return pa.table([pa.array(x) for x in columns], names=["query_id", "vec_id", "score"])
 
@@ -94,7 +127,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     Both tables need ``vec_id`` and ``embedding`` (equally long arrays of numbers); other
     columns are ignored.  Rows whose embedding is null, empty, zero or holds null or
     non-finite numbers take no part.  A query does not find its own ``vec_id``; of
-    repeated rows one counts.  Ties go to the smaller ``vec_id``.  Returns ``query_id``,
+    repeated rows one counts, and an empty table has no result.  Ties go to the smaller
+    ``vec_id``.  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``.
     """
 
