@@ -178,16 +178,13 @@ def line_reasons(wh: Warehouse) -> DataFrame:
 def late_line_quarantine(spark: SparkSession, warehouse_dir: Source) -> DataFrame:
     """Receipt lines that cannot feed the repurchase jobs, with the reason.
 
-    Both the quarantine and the clean lines are written; the quarantine is
-    returned.  One pass tags every line; the two tables are written from it.
+    All lines are written once, clean and quarantined ones to folders of their own; the
+    quarantine is returned.
     """
     wh = Warehouse(spark, warehouse_dir)
-    run = output_path(spark, "late_line_quarantine")
-    tagged = write_table(line_reasons(wh), run + "/tagged", partition_by=())
-    clean = tagged.filter(F.col("reason").isNull()).drop("reason")
-    write_table(clean, run + "/clean")
-    bad = tagged.filter(F.col("reason").isNotNull()).select("transaction_code", "member_id", "date_id", "reason")
-    return write_table(bad, run + "/quarantine")
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
+    lines = write_table(line_reasons(wh).withColumn("status", status), output_path(spark, "late_line_quarantine"), ("status",))
+    return lines.filter("status = 'quarantined'").select("transaction_code", "member_id", "date_id", "reason")
 
 
 def targeting_features(wh: Warehouse) -> DataFrame:
