@@ -88,7 +88,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """Report licence phrases and statements in each document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null or empty
-    text has no words, no places and no labels.  Repeated rows give repeated rows.
+    text has no words, no places and no labels.  Texts of any length are
+    searched whole.  Repeated rows give repeated rows, an empty table none.
     Word frequencies are counted over all of ``docs``.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of the phrases in ``PHRASES``),
