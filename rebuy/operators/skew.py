@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -80,3 +80,13 @@ def balanced_join(
     copies = F.when(is_hot, F.sequence(zero, F.lit(n - 1).cast("long"))).otherwise(F.array(zero))
     salted_table = table.withColumn(SALT, F.explode(copies))
     return salted_lines.join(salted_table, [key, SALT], how).drop(SALT)
+
+
+def hash_join_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a shuffled join hashes the table's rows instead of sorting all lines.
+
+    Spark does so where every shuffled part of the table is at most as large as the
+    advisory partition size; a larger table is still joined by sorting, which can spill.
+    """
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": size}
