Nearest neighbours: sort only the best candidates of a query

Symptom: nearest_neighbours spends most of its CPU time in Python, ranking candidates.
Evidence: Every query sorted all of its candidates, about half of a block, to keep 20; in a profile of one block this was over a third of the time.
Fix: Find the last score that is wanted first, then sort only the candidates that reach it; ties and overflowed products rank as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 160 -> 158 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 5180 -> 3048 s, shuffle 4.30 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 105 -> 59 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 142 -> 115 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -78,6 +78,16 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.log(largest) + np.log(np.linalg.norm(vectors / largest[:, None], axis=1))
 
 
+def _best_first(ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Places of the ``count`` largest scores, largest first; ties go to the smaller id."""
+    places = np.arange(len(ids))
+    if len(ids) > count:
+        # Only scores that reach the last wanted one are sorted.  Products that overflowed to NaN come last.
+        last = np.partition(-scores, count - 1)[count - 1]
+        places = np.flatnonzero(~(-scores > last))
+    return places[np.lexsort((ids[places], -scores[places]))[:count]]
+
+
 def _nearest(
     base: np.ndarray, base_ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, neighbours: int
 ) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -99,7 +109,7 @@ def _nearest(
             near = rows[near]
             near = near[base_ids[near] != query_ids[q]]
             ids, scores = np.append(best[q][0], base_ids[near]), np.append(best[q][1], base[near] @ queries[q])
-            order = np.lexsort((ids, -scores))[:neighbours]
+            order = _best_first(ids, scores, neighbours)
             best[q] = ids[order], scores[order]
             if len(order) == neighbours:
                 least[q] = scores[order[-1]]

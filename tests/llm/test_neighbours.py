@@ -33,6 +33,18 @@ def test_recall_for_vectors_of_any_lengths(spark, monkeypatch, spread):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_only_the_best_candidates_are_sorted(monkeypatch):
+    rng, sorted_rows, lexsort = np.random.default_rng(3), [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorted_rows.append(len(keys[0])) or lexsort(keys))
+    ids = rng.permutation(5000)
+    for scores, most in ((rng.normal(size=5000), 20), (rng.integers(0, 500, 5000).astype(float), 60)):
+        assert neighbours._best_first(ids, scores, 20).tolist() == lexsort((ids, -scores))[:20].tolist()
+        assert sorted_rows.pop() <= most
+    scores = np.where(np.arange(5000) < 4990, np.nan, scores)
+    for count in (5, 20, 5000, 6000):
+        assert neighbours._best_first(ids, scores, count).tolist() == lexsort((ids, -scores))[:count].tolist()
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, None), (3, []), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]), (7, [None, 1.0]),
