Nearest neighbours: gather candidate vectors row by row

Symptom: After ranking, most of the time in nearest_neighbours goes into copying the candidates' vectors.
Evidence: Indexing with a list of rows takes 0.35 to 0.5 ms for half a block of 64 numbers each, numpy's take 0.17 to 0.23 ms for the same copy.
Fix: Use take for the candidates of a query; the scores are the same to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 160 -> 158 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 5180 -> 3048 s, shuffle 4.30 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 105 -> 59 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 142 -> 115 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -108,7 +108,7 @@ def _nearest(
         for q, near in zip(active, PrefixForest(unit).candidates(asked, wanted), strict=True):
             near = rows[near]
             near = near[base_ids[near] != query_ids[q]]
-            ids, scores = np.append(best[q][0], base_ids[near]), np.append(best[q][1], base[near] @ queries[q])
+            ids, scores = np.append(best[q][0], base_ids[near]), np.append(best[q][1], base.take(near, axis=0) @ queries[q])
             order = _best_first(ids, scores, neighbours)
             best[q] = ids[order], scores[order]
             if len(order) == neighbours:
