Nearest neighbours: stop at the first prefix length that meets too few vectors

Symptom: nearest_neighbours looks up every query's prefix at all 25 lengths in all 48 trees.
Evidence: Longer prefixes are never shared by more vectors. On the sample vectors the first 8 lengths settle every query; the lookups took about a fifth of a block's time, and their results and all candidates stayed in memory together.
Fix: Go from short prefixes to long ones, stop when no query meets enough vectors, and hand out the candidates one query at a time. Candidates are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 160 -> 158 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 5180 -> 3048 s, shuffle 4.30 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 105 -> 59 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 142 -> 115 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -12,6 +12,8 @@ vectors are too short to beat what it has found.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,30 +48,32 @@ class PrefixForest:
         bits = (vectors.astype(np.float32) @ self.planes > 0).reshape(len(vectors), TREES, BITS)
         return (bits @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))).T
 
-    def candidates(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
-        """Rows that share the longest prefixes with each query, at least ``wanted`` places."""
+    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
+        """For each query, the rows that share the longest prefixes with it, at least ``wanted`` places."""
         hashes = self.hashes(queries)
-        spans = np.zeros((BITS + 1, 2, TREES, len(queries)), dtype=np.int64)
+        levels: list[np.ndarray] = []
+        deepest = np.full(len(queries), -1)
         for level in range(BITS + 1):
             low = hashes >> (BITS - level) << (BITS - level)
+            spans = np.zeros((2, TREES, len(queries)), dtype=np.int64)
             for tree in range(TREES):
-                spans[level, 0, tree] = np.searchsorted(self.sorted[tree], low[tree])
-                spans[level, 1, tree] = np.searchsorted(self.sorted[tree], low[tree] + (1 << (BITS - level)))
-        lengths = spans[:, 1] - spans[:, 0]
-        enough = lengths.sum(axis=1) >= wanted
-        level = BITS - np.argmax(enough[::-1], axis=0)
-        found = []
-        for q, own in enumerate(level.tolist()):
+                spans[0, tree] = np.searchsorted(self.sorted[tree], low[tree])
+                spans[1, tree] = np.searchsorted(self.sorted[tree], low[tree] + (1 << (BITS - level)))
+            levels.append(spans)
+            enough = (spans[1] - spans[0]).sum(axis=0) >= wanted
+            deepest += enough
+            if not enough.any():  # longer prefixes are shared by fewer rows still
+                break
+        for q, own in enumerate(deepest.tolist()):
+            wide, narrow = levels[own][:, :, q], levels[min(own + 1, BITS)][:, :, q]
             # The last step up stops in the tree with which enough places have been met.
-            finer = min(own + 1, BITS)
-            met = np.cumsum(lengths[own, :, q] - lengths[finer, :, q]) + lengths[finer, :, q].sum()
+            few = narrow[1] - narrow[0]
+            met = np.cumsum(wide[1] - wide[0] - few) + few.sum()
             last = int(np.searchsorted(met, wanted))
             seen = np.zeros(self.order.shape[1], dtype=bool)
-            for tree in range(TREES):
-                start, end = spans[own if tree <= last else finer, :, tree, q]
+            for tree, (start, end) in enumerate(np.where(np.arange(TREES) <= last, wide, narrow).T.tolist()):
                 seen[self.order[tree, start:end]] = True
-            found.append(np.flatnonzero(seen))
-        return found
+            yield np.flatnonzero(seen)
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:

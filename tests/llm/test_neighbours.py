@@ -45,6 +45,32 @@ def test_only_the_best_candidates_are_sorted(monkeypatch):
         assert neighbours._best_first(ids, scores, count).tolist() == lexsort((ids, -scores))[:count].tolist()
 
 
+def test_candidates_share_the_longest_prefixes(monkeypatch):
+    rng, calls, searchsorted = np.random.default_rng(4), [], np.searchsorted
+    centres = rng.normal(size=(4, 16))
+    loose = rng.normal(size=(600, 16))
+    tight = centres[rng.integers(0, 4, 600)] + 0.001 * loose
+    monkeypatch.setattr(np, "searchsorted", lambda *a, **k: calls.append(1) or searchsorted(*a, **k))
+    for vectors, wanted in ((loose, 500), (tight, 500), (tight, 600 * neighbours.TREES), (loose[:1], 1)):
+        forest = neighbours.PrefixForest(vectors)
+        queries = np.vstack([loose[:10], tight[:10]])
+        calls.clear()
+        found = list(forest.candidates(queries, wanted))
+        if vectors is loose:  # a few bits suffice, so longer prefixes are not looked up
+            assert len(calls) < neighbours.BITS * neighbours.TREES
+        hashes, own = forest.hashes(vectors), forest.hashes(queries)
+        for q, rows in enumerate(found):
+            differing = hashes ^ own[:, q, None]
+            shared = np.array([differing >> (neighbours.BITS - level) == 0 for level in range(neighbours.BITS + 1)])
+            level = max(i for i, rows_met in enumerate(shared) if rows_met.sum() >= wanted)
+            met = shared[min(level + 1, neighbours.BITS)].copy()
+            for tree in range(neighbours.TREES):
+                if met.sum() >= wanted:
+                    break
+                met[tree] = shared[level, tree]
+            assert rows.tolist() == np.flatnonzero(met.any(axis=0)).tolist()
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, None), (3, []), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]), (7, [None, 1.0]),
