@@ -82,7 +82,9 @@ def _touched_months(wh: Warehouse, sums: DataFrame, files: DataFrame, lookups: D
     """Months with sales from changed files or members, or with changed days; the calendar bounds them."""
     by_file = sums.join(files.select("file"), "file", "left_semi").select("date_id")
     versions = lookups.filter("kind = 'member'").select(F.col("key").alias("member_id"))
-    by_member = sums.join(versions, "member_id", "left_semi").select("date_id")
+    # All days of a changed file count already; only other files' members need looking up.
+    unchanged = sums.join(files.select("file"), "file", "left_anti")
+    by_member = unchanged.join(versions, "member_id", "left_semi").select("date_id")
     days = by_file.unionByName(by_member).distinct().join(wh.dim_date, "date_id").select(_month("date").alias("month"))
     moved = lookups.filter("kind = 'day'").select(F.explode(F.array("value", "was")).alias("month"))
     moved = moved.filter("month is not null").select(F.col("month").cast("int"))
@@ -126,6 +128,8 @@ def incremental_daily_sales(
 
     # This source lists files; their contents are not read.
     files = spark.read.format("binaryFile").load(place).select(F.xxhash64(*FILE_PARTS).alias("file"), "path")
+    # Kept as a table of its own, so that joins go by the size of the list and not by that of the files.
+    files = write_table(files, output_path(spark, "line-files"))
     known = _latest(log.filter("file is not null"), ["file", "path"], "present").filter("present")
     new = files.join(known, "file", "left_anti").select("file", "path", F.lit(True).alias("present"))
     gone = known.join(files, "file", "left_anti").select("file", "path", F.lit(False).alias("present"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rebuy.plans import repurchase, sales
 from rebuy.plans.common import first_online_food_purchase
+from rebuy.session import session_settings
 from rebuy.sources import Warehouse
 from rebuy.streaming import incremental
 from rebuy.streaming import jobs as streams
@@ -136,3 +137,17 @@ def test_a_run_reads_new_lines_only_and_may_stop_anywhere(spark, growing, monkey
     assert read == [1, 1, 1, 1]
     merged()
     assert len(read) == 4
+
+
+def test_sums_do_not_move_to_find_their_files(spark, growing, monkeypatch):
+    folder, add_late_lines = growing
+    plans, replace = [], incremental._replace_months
+    monkeypatch.setattr(incremental, "_replace_months", lambda *a: plans.append(a[1]._jdf.queryExecution().toString()) or replace(*a))
+    # The lines take more than this, the list of their files less.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3000"}):
+        for _ in range(2):
+            merged = _rows(incremental.incremental_daily_sales(spark, folder, f"{folder}/state"))
+            assert merged == _rows(sales.member_daily_sales(spark, folder))
+            add_late_lines()
+    assert len(plans) == 2
+    assert all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
