monthly_member_flow: count the flows once

Symptom: The monthly flow shuffles more than it reads and reads every table twice.
Evidence: The plan held the whole count two times, once to find the first and last month of a line of business and once to fill in the counts.
Fix: Find the last month and the gaps with windows over the counted months, of which there are few, instead of joining the counts with themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 291 -> 185 s, shuffle 0.90 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 176 -> 185 MB; at 6 GB of input CPU 1085 -> 521 s, shuffle 5.41 -> 1.69 GB, spill 0.17 -> 0.00 GB, read 1.46 -> 0.79 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 940 -> 1007 MB; with hot keys, at 1 GB of input CPU 277 -> 188 s, shuffle 0.90 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 176 -> 185 MB.

@@ -120,6 +120,12 @@ def monthly_flow(active: DataFrame, by: str = "lob_id") -> DataFrame:
     events = steps.select(by, F.explode(F.when(gone, F.array(here, left)).otherwise(F.array(here))).alias("e")).select(by, "e.*")
     counts = ("active", "new", "retained", "reactivated", "lost")
     found = events.groupBy(by, "month").agg(*[F.sum(c).alias(c) for c in counts])
-    span = found.filter("active > 0").groupBy(by).agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    months = span.select(by, F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
-    return months.join(found, [by, "month"], "left").select(by, "month", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+    # Each month with events is followed by the months without any, up to the next one or the last active one.
+    whole = Window.partitionBy(by)
+    last = F.max(F.when(F.col("active") > 0, F.col("month"))).over(whole)
+    until = F.least(F.add_months(F.lead("month").over(whole.orderBy("month")), -1), "last")
+    spans = found.withColumn("last", last).withColumn("until", until).filter("month <= last")
+    months = spans.withColumn("at", F.explode(F.expr("sequence(month, until, interval 1 month)")))
+    # Rows without a value of ``by`` have their months but no counts.
+    counted = (F.col("at") == F.col("month")) & F.col(by).isNotNull()
+    return months.select(by, F.col("at").alias("month"), *[F.when(counted, F.col(c)).otherwise(0).alias(c) for c in counts])
