@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from rebuy.operators.returns import monthly_flow
@@ -23,6 +24,7 @@ def test_gaps_and_missing_values(spark):
     assert monthly_flow(active.limit(0)).collect() == []
 
 
-def test_each_table_is_read_once(spark, data_root):
+def test_tables_are_read_once_and_lines_move_by_month(spark, data_root):
     plan = returns.monthly_member_flow(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 3
+    assert not any("date_id" in keys for keys in re.findall(r"hashpartitioning\((.*?)\)", plan))
